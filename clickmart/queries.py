@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution
-from clickmart.plans import marts
+from clickmart.plans import analytics, marts, quality
 from clickmart.sources.tables import EventStores
 
 
@@ -91,3 +91,81 @@ def top10_pages_browser_device(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return marts.buyer_profile(_inputs(spark, folder))
+
+
+# Further reports over views and purchases ------------------------------------------
+
+
+def page_stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.page_stage_events(_inputs(spark, folder))
+
+
+def product_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_labels(_inputs(spark, folder))
+
+
+def funnel_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.funnel_by_page(_inputs(spark, folder))
+
+
+def lead_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.lead_ratio(_inputs(spark, folder))
+
+
+def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_funnel(_inputs(spark, folder))
+
+
+def purchases_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.purchases_per_visitor(_inputs(spark, folder))
+
+
+def top_products_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_day(_inputs(spark, folder))
+
+
+def hourly_active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_active_visitors(_inputs(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.session_summary(_inputs(spark, folder))
+
+
+def source_campaign_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.source_campaign_conversion(_inputs(spark, folder))
+
+
+def unique_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unique_purchases(_inputs(spark, folder))
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.orphan_events(_inputs(spark, folder))
+
+
+# Data quality and history ------------------------------------------------------------
+
+
+def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.row_fingerprint(EventStores.from_folder(spark, folder).browser)
+
+
+def validity_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validity_history(EventStores.from_folder(spark, folder).device)
+
+
+def key_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_change_audit(EventStores.from_folder(spark, folder).location)
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrivals_report(EventStores.from_folder(spark, folder).browser)
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(EventStores.from_folder(spark, folder))
+
+
+def column_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_summary(EventStores.from_folder(spark, folder))
