@@ -14,9 +14,6 @@ hot session never becomes a hot join partition of raw events.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +26,49 @@ from clickmart.sources.tables import EventStores
 TOP_PAGES = 10
 
 
-@dataclass
 class MartInputs:
-    stores: EventStores
-
-    @cached_property
+    """The shared relations all reports start from, built lazily from the stores.
+
+    Any of them can be passed in precomputed (for example read back from a
+    staging folder), in which case it is used as given.
+    """
+
+    def __init__(
+        self,
+        stores: EventStores,
+        views: DataFrame | None = None,
+        facts: DataFrame | None = None,
+        device: DataFrame | None = None,
+        geo: DataFrame | None = None,
+    ):
+        self.stores = stores
+        self._views, self._facts, self._device, self._geo = views, facts, device, geo
+
+    @property
     def views(self) -> DataFrame:
-        return page_views(self.stores)
+        if self._views is None:
+            self._views = page_views(self.stores)
+        return self._views
 
-    @cached_property
+    @property
     def facts(self) -> DataFrame:
-        return purchase_facts(self.views)
+        if self._facts is None:
+            self._facts = purchase_facts(self.views)
+        return self._facts
 
-    @cached_property
+    @property
     def device(self) -> DataFrame:
-        return self.stores.current(
-            "device_events", ["click_id", "user_custom_id", "device_type", "os_name", "os"]
-        )
+        if self._device is None:
+            self._device = self.stores.current(
+                "device_events", ["click_id", "user_custom_id", "device_type", "os_name", "os"]
+            )
+        return self._device
 
-    @cached_property
+    @property
     def geo(self) -> DataFrame:
-        return self.stores.current("geo_events", ["click_id", "geo_region_name"])
+        if self._geo is None:
+            self._geo = self.stores.current("geo_events", ["click_id", "geo_region_name"])
+        return self._geo
 
 
 def _weight_sum(alias: str) -> F.Column:

@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution
-from clickmart.plans import analytics, marts, quality
-from clickmart.sources.tables import EventStores
+from clickmart.operators.latest import current_rows
+from clickmart.plans import analytics, marts, pipeline, quality
+from clickmart.sources import landing
+from clickmart.sources.tables import EventStores, read_table, table_path
+from clickmart.sources.warehouse import scratch_root
 
 
 def _inputs(spark: SparkSession, folder: str) -> marts.MartInputs:
@@ -169,3 +172,101 @@ def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_quality_summary(EventStores.from_folder(spark, folder))
+
+
+# Landing snapshot and warehouse jobs ---------------------------------------------------
+#
+# The jobs below write.  Run on a table folder, they work in a new warehouse
+# folder under the session's checkpoint folder, whose stores start from the
+# folder's event tables (referenced, not copied), and return what they published.
+
+
+def _landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_lines")
+
+
+def _new_warehouse(spark: SparkSession, purpose: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse(spark, scratch_root(spark, purpose))
+
+
+def archive_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.archive_routes(_landing_lines(spark, folder))
+
+
+def _loaded(spark: SparkSession, folder: str, entry: str) -> DataFrame:
+    wh = _new_warehouse(spark, "landing-load")
+    pipeline.load_snapshot(wh, _landing_lines(spark, folder))
+    return wh.raw(entry)
+
+
+def landing_load_browser_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "browser_events")
+
+
+def landing_load_location_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "location_events")
+
+
+def landing_load_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "device_events")
+
+
+def landing_load_geo_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "geo_events")
+
+
+def landing_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "load_report")
+
+
+def landing_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, "quarantine")
+
+
+def _promoted(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    wh = _new_warehouse(spark, "promote")
+    wh.store(table).create({"initial": [table_path(folder, table)]})
+    lines = _landing_lines(spark, folder)
+    pipeline.load_snapshot(wh, lines)
+    pipeline.promote(wh, table, pipeline.snapshot_load_time(lines))
+    return current_rows(wh.store(table).read(), table)
+
+
+def promote_browser_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _promoted(spark, folder, "browser_events")
+
+
+def promote_location_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _promoted(spark, folder, "location_events")
+
+
+def promote_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _promoted(spark, folder, "device_events")
+
+
+def promote_geo_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _promoted(spark, folder, "geo_events")
+
+
+def bootstrap_stores(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _new_warehouse(spark, "bootstrap")
+    lines = _landing_lines(spark, folder)
+    return pipeline.bootstrap(wh, lines, pipeline.snapshot_load_time(lines))
+
+
+def compact_stores(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _new_warehouse(spark, "compact")
+    wh.attach_stores(folder)
+    return pipeline.compact(wh)
+
+
+def refresh_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _new_warehouse(spark, "refresh")
+    wh.attach_stores(folder)
+    return pipeline.refresh_marts(wh, wh.stores())
+
+
+def landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _new_warehouse(spark, "end-to-end")
+    wh.attach_stores(folder)
+    return pipeline.run_snapshot(wh, _landing_lines(spark, folder))
