@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.operators import attribution
 from clickmart.operators.latest import current_rows
 from clickmart.plans import analytics, marts, pipeline, quality
+from clickmart.schemas import EVENT_TABLES, store_schema
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table, table_path
-from clickmart.sources.warehouse import scratch_root
+from clickmart.sources.warehouse import TableStore, scratch_root
+from clickmart.streaming import incremental, landing_stream
 
 
 def _inputs(spark: SparkSession, folder: str) -> marts.MartInputs:
@@ -270,3 +272,59 @@ def landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _new_warehouse(spark, "end-to-end")
     wh.attach_stores(folder)
     return pipeline.run_snapshot(wh, _landing_lines(spark, folder))
+
+
+# Continuous jobs ---------------------------------------------------------------------------
+#
+# Run on a table folder, the streams read the folder's tables as their input
+# files, process everything available and stop; their state and checkpoints live
+# in a new folder under the session's checkpoint folder.
+
+
+def _table_files(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
+
+def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream-funnel")
+    stream = incremental.tagged_union(
+        incremental.table_stream(spark, _table_files(folder, "browser_events"), "browser_events"),
+        incremental.table_stream(spark, _table_files(folder, "location_events"), "location_events"),
+    )
+    incremental.run_to_end(incremental.maintain_hourly_funnel(spark, stream, root, f"{root}/_checkpoint"))
+    return incremental.hourly_funnel_report(spark, root)
+
+
+def stream_products_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream-products")
+    stream = incremental.tagged_union(
+        incremental.table_stream(spark, _table_files(folder, "browser_events"), "browser_events"),
+        incremental.table_stream(spark, _table_files(folder, "location_events"), "location_events"),
+    )
+    incremental.run_to_end(incremental.maintain_products_per_hour(spark, stream, root, f"{root}/_checkpoint"))
+    return incremental.products_per_hour_report(spark, root)
+
+
+def stream_latest_location(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream-location")
+    state = TableStore(spark, f"{root}/state", store_schema("location_events"))
+    stream = incremental.table_stream(spark, _table_files(folder, "location_events"), "location_events")
+    incremental.run_to_end(incremental.latest_location_stream(stream, state, f"{root}/_checkpoint"))
+    return current_rows(state.read(), "location_events")
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream-landing")
+    raw = landing_stream.StreamedRaw(spark, root)
+    stream = landing_stream.lines_stream(spark, _table_files(folder, "landing_lines"))
+    incremental.run_to_end(landing_stream.ingest_landing(stream, raw, f"{root}/_checkpoint"))
+    return raw.summary()
+
+
+def stream_promote_landing(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _new_warehouse(spark, "stream-promote")
+    wh.attach_stores(folder)
+    stores = {t: wh.store(t) for t in EVENT_TABLES}
+    stream = landing_stream.lines_stream(spark, _table_files(folder, "landing_lines"))
+    incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{wh.root}/_checkpoint"))
+    return landing_stream.promotion_summary(stores)
