@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution
 from clickmart.operators.latest import current_rows
-from clickmart.plans import analytics, marts, pipeline, quality
+from clickmart.plans import analytics, approximate, journeys, marts, pipeline, quality
 from clickmart.schemas import EVENT_TABLES, store_schema
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table, table_path
@@ -328,3 +328,30 @@ def stream_promote_landing(spark: SparkSession, folder: str) -> DataFrame:
     stream = landing_stream.lines_stream(spark, _table_files(folder, "landing_lines"))
     incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{wh.root}/_checkpoint"))
     return landing_stream.promotion_summary(stores)
+
+
+# Estimates, identity clusters and page flow -----------------------------------------------
+
+
+def approx_visitors_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.visitors_per_source(_inputs(spark, folder))
+
+
+def approx_hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.hourly_visitors(_inputs(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.top_products(_inputs(spark, folder))
+
+
+def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.session_length_quantiles(_inputs(spark, folder))
+
+
+def visitor_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.visitor_identity_components(_inputs(spark, folder), scratch_root(spark, "identity"))
+
+
+def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.page_transition_rank(_inputs(spark, folder), scratch_root(spark, "pagerank"))

@@ -157,3 +157,14 @@ class TableStore:
         path = self.write_segment(df, label)
         self.publish({label: [path]}, version)
         return path
+
+
+def cut_lineage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and continue from the written copy.
+
+    Used between rounds of iterative jobs: the next round's plan starts at the
+    written data instead of replaying every earlier round, and the copy lives in
+    a shared folder, so it survives the loss of the executors that wrote it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
