@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution
 from clickmart.operators.latest import current_rows
-from clickmart.plans import analytics, approximate, journeys, marts, pipeline, quality
+from clickmart.plans import analytics, approximate, behaviour, journeys, marts, pipeline, quality
 from clickmart.schemas import EVENT_TABLES, store_schema
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table, table_path
@@ -355,3 +355,18 @@ def visitor_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.page_transition_rank(_inputs(spark, folder), scratch_root(spark, "pagerank"))
+
+
+# Behavioural models ----------------------------------------------------------------------
+
+
+def automated_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.automated_sessions(_inputs(spark, folder))
+
+
+def hourly_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.hourly_traffic_anomalies(_inputs(spark, folder))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.purchase_propensity(_inputs(spark, folder))
