@@ -111,18 +111,28 @@ ANOMALY_Z = 4.0
 def hourly_traffic_anomalies(m: MartInputs) -> DataFrame:
     """Flag hours whose views or purchases depart from the weekly pattern.
 
-    Every hour between the first and last hour with a timed view is scored,
+    Sessions flagged by :func:`automated_sessions` are left out.  Every hour
+    between the first and last hour with a timed view is scored,
     empty hours included (as zeros).  The expected value of an hour is the
-    median of the same UTC weekday-and-hour slot over all weeks; the spread is
-    that slot's median absolute deviation.  The windows run over one row per
-    hour of the period (168 slots), not over events.  An hour is anomalous when either measure lies
+    median of the same UTC weekday-and-hour slot over all weeks.  Scores are
+    robust z-scores on variance-stabilised counts (Anscombe's square-root
+    transform), with the slot's median absolute deviation as spread, never
+    below one.  The windows run over one row per hour of the period (168
+    slots), not over events.  An hour is anomalous when either measure lies
     more than four robust standard deviations from its slot's median.
     """
-    # A view without a recorded time carries the epoch default; it has no real hour.
-    timed = F.col("event_timestamp") != F.lit(EPOCH).cast("timestamp")
-    views = m.views.where(timed).groupBy("dt_hour").agg(F.count(F.lit(1)).alias("views"))
-    purchases = m.facts.where(F.col("dt_hour") != F.lit(EPOCH).cast("timestamp")).groupBy("dt_hour").agg(
-        F.sum("weight").alias("purchases")
+    # Automated sessions follow their own schedule and multiply purchase weights;
+    # the weekly pattern is learned on the remaining, human traffic.  A view
+    # without a recorded time carries the epoch default and has no real hour.
+    robots = automated_sessions(m).where("is_automated").select("click_id")
+    epoch = F.lit(EPOCH).cast("timestamp")
+    human_views = m.views.join(robots, "click_id", "left_anti").where(F.col("event_timestamp") != epoch)
+    views = human_views.groupBy("dt_hour").agg(F.count(F.lit(1)).alias("views"))
+    purchases = (
+        m.facts.join(robots, "click_id", "left_anti")
+        .where(F.col("dt_hour") != epoch)
+        .groupBy("dt_hour")
+        .agg(F.sum("weight").alias("purchases"))
     )
     bounds = views.agg(F.min("dt_hour").alias("lo"), F.max("dt_hour").alias("hi"))
     # The hour grid spans the observed period: one row per hour, bounded by time, not by data volume.
@@ -141,26 +151,30 @@ def hourly_traffic_anomalies(m: MartInputs) -> DataFrame:
         )
     )
     slot = Window.partitionBy("_dow", "_hod")
-    with_median = hourly.withColumn("expected_views", F.median("views").over(slot)).withColumn(
-        "expected_purchases", F.median("purchases").over(slot)
-    )
-    with_mad = with_median.withColumn(
-        "_mad_v", F.median(F.abs(F.col("views") - F.col("expected_views"))).over(slot)
-    ).withColumn("_mad_p", F.median(F.abs(F.col("purchases") - F.col("expected_purchases"))).over(slot))
-    # Counts are integers, so a spread below one is widened to one.
-    z_v = (F.col("views") - F.col("expected_views")) / (F.lit(MAD_TO_SIGMA) * F.greatest(F.col("_mad_v"), F.lit(1.0)))
-    z_p = (F.col("purchases") - F.col("expected_purchases")) / (
-        F.lit(MAD_TO_SIGMA) * F.greatest(F.col("_mad_p"), F.lit(1.0))
-    )
-    return with_mad.select(
+    scored = hourly
+    for measure in ("views", "purchases"):
+        # Anscombe's transform makes Poisson-like counts roughly unit-variance,
+        # so one threshold fits quiet night hours and busy evening hours alike.
+        stable = F.lit(2.0) * F.sqrt(F.col(measure) + F.lit(0.375))
+        scored = (
+            scored.withColumn(f"_t_{measure}", stable)
+            .withColumn(f"expected_{measure}", F.median(measure).over(slot).cast("double"))
+            .withColumn(f"_tm_{measure}", F.median(f"_t_{measure}").over(slot))
+        )
+        spread = F.median(F.abs(F.col(f"_t_{measure}") - F.col(f"_tm_{measure}"))).over(slot)
+        scored = scored.withColumn(
+            f"{measure}_score",
+            (F.col(f"_t_{measure}") - F.col(f"_tm_{measure}")) / F.greatest(F.lit(MAD_TO_SIGMA) * spread, F.lit(1.0)),
+        )
+    return scored.select(
         "dt_hour",
         "views",
         "purchases",
-        F.col("expected_views").cast("double").alias("expected_views"),
-        F.col("expected_purchases").cast("double").alias("expected_purchases"),
-        z_v.alias("views_score"),
-        z_p.alias("purchases_score"),
-        ((F.abs(z_v) > ANOMALY_Z) | (F.abs(z_p) > ANOMALY_Z)).alias("is_anomaly"),
+        "expected_views",
+        "expected_purchases",
+        "views_score",
+        "purchases_score",
+        ((F.abs("views_score") > ANOMALY_Z) | (F.abs("purchases_score") > ANOMALY_Z)).alias("is_anomaly"),
     )
 
 
