@@ -57,8 +57,15 @@ class Warehouse:
     def store(self, table: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/ods/{table}", store_schema(table))
 
-    def mart(self, name: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/cdm/{name}", MART_SCHEMAS[name])
+    @property
+    def cdm_manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.root}/cdm")
+
+    def mart(self, name: str) -> DataFrame:
+        """A published reporting table (empty before the first refresh)."""
+        found = self.cdm_manifest.latest()
+        segments = [] if found is None else found[1].get(name, [])
+        return read_segments(self.spark, segments, MART_SCHEMAS[name])
 
     def stores(self) -> EventStores:
         return EventStores(*(self.store(t).read() for t in EVENT_TABLES))
@@ -175,11 +182,14 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
     """Recompute and publish the nine reporting tables.
 
     The shared relations (views, purchase facts, current device and geo rows)
-    are computed once and staged; each mart is then written sorted by its sort
-    key and published on its own.  The first failing mart stops the run, and
-    marts published before it stay published.
+    are computed once and staged.  Each table is then written, sorted by its
+    sort key, into a new segment; the first failing table stops the run.  Only
+    when all nine are complete does one manifest commit replace them together,
+    so readers never mix tables of two refreshes.
     """
     run = uuid.uuid4().hex
+    found = wh.cdm_manifest.latest()
+    version = None if found is None else found[0]
     base = marts.MartInputs(stores)
     views = _staged(wh, base.views, "views", run)
     staged = marts.MartInputs(
@@ -189,22 +199,24 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
         device=_staged(wh, base.device, "device", run),
         geo=_staged(wh, base.geo, "geo", run),
     )
-
+    entries: dict[str, list[str]] = {}
     for name in MART_NAMES:
         if name == "rep3_top10_pages_buy_browser":
-            result = marts.top10_pages_browser_device(staged, wh.mart("rep3_top10_pages_buy").read())
+            top = wh.spark.read.schema(MART_SCHEMAS["rep3_top10_pages_buy"]).parquet(*entries["rep3_top10_pages_buy"])
+            result = marts.top10_pages_browser_device(staged, top)
         else:
             result = marts.MART_BUILDERS[name](staged)
-        ordered = result.select(*[c.strip().split(" ")[0] for c in MART_SCHEMAS[name].split(",")]).orderBy(
-            *MART_SORT_KEYS[name]
-        )
-        wh.mart(name).replace(ordered)
+        columns = [c.strip().split(" ")[0] for c in MART_SCHEMAS[name].split(",")]
+        path = new_segment(f"{wh.root}/cdm/{name}", "refresh")
+        result.select(*columns).orderBy(*MART_SORT_KEYS[name]).write.mode("errorifexists").parquet(path)
+        entries[name] = [path]
+    wh.cdm_manifest.commit(entries, version)
     return mart_row_counts(wh)
 
 
 def mart_row_counts(wh: Warehouse) -> DataFrame:
     frames = [
-        wh.mart(n).read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("mart_name"), "rows")
+        wh.mart(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("mart_name"), "rows")
         for n in MART_NAMES
     ]
     out = frames[0]

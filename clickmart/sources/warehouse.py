@@ -28,6 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST_DIR = "_manifest"
@@ -76,9 +77,19 @@ class Manifest:
     def commit(self, entries: dict[str, list[str]], expected_version: int | None) -> int:
         """Publish ``entries`` as the next version; fails if another writer got there first."""
         version = (expected_version or 0) + 1
-        rows = [(name, segs) for name, segs in entries.items()]
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("entry"),
+                    F.array(*[F.lit(s) for s in segs]).cast("array<string>").alias("segments"),
+                )
+                for name, segs in entries.items()
+            ]
+        )
         (
-            self.spark.createDataFrame(rows, "entry string, segments array<string>")
+            self.spark.range(1)
+            .select(F.explode(rows).alias("e"))
+            .select("e.entry", "e.segments")
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.path}/v={version}")

@@ -82,23 +82,23 @@ def test_refresh_publishes_sorted_marts_that_obey_the_laws(spark, small_folder,
     counts = {r["mart_name"]: r["rows"] for r in pipeline.refresh_marts(wh, wh.stores()).collect()}
     inputs = marts.MartInputs(EventStores.from_folder(spark, small_folder))
     for name in MART_NAMES:
-        published = wh.mart(name).read()
+        published = wh.mart(name)
         assert counts[name] == published.count()
         assert rows_of(published) == rows_of(marts.MART_BUILDERS[name](inputs).select(*published.columns))
         keys = [tuple(r) for r in published.select(*MART_SORT_KEYS[name]).collect()]
         assert keys == sorted(keys, key=lambda k: tuple((v is None, v) for v in k))
 
     def total(name, col):
-        return wh.mart(name).read().agg(F.sum(col)).first()[0] or 0
+        return wh.mart(name).agg(F.sum(col)).first()[0] or 0
 
     assert total("rep2_products_per_hour", "purchase_cnt") >= total("rep2_products_per_hour_browsers", "purchase_cnt")
     assert total("rep2_products_per_hour_browsers", "purchase_cnt") == total("rep4_buys_source", "user_buy_cnt")
     assert total("rep4_buys_source", "user_buy_cnt") >= total("rep6_4_profile", "user_buy_cnt")
     per_page = {
         r["page_url_path"]: r["s"]
-        for r in wh.mart("rep3_top10_pages_buy_browser").read().groupBy("page_url_path").agg(F.sum("user_buy_cnt").alias("s")).collect()
+        for r in wh.mart("rep3_top10_pages_buy_browser").groupBy("page_url_path").agg(F.sum("user_buy_cnt").alias("s")).collect()
     }
-    assert per_page == {r["page_url_path"]: r["user_buy_cnt"] for r in wh.mart("rep3_top10_pages_buy").read().collect()}
-    seg = wh.mart("rep5_users_segment").read().collect()
+    assert per_page == {r["page_url_path"]: r["user_buy_cnt"] for r in wh.mart("rep3_top10_pages_buy").collect()}
+    seg = wh.mart("rep5_users_segment").collect()
     total_users = seg[0]["user_total_cnt"]
     assert max(r["user_cnt"] for r in seg) <= total_users <= sum(r["user_cnt"] for r in seg)
