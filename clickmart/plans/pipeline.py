@@ -86,34 +86,37 @@ class Warehouse:
 def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     """Type a landing snapshot and publish it as the new RAW snapshot.
 
-    Writes the quarantine of bad lines, the per-member load report and the four
-    RAW tables as new segments, then publishes all of them with one manifest
-    commit: the previous snapshot stays current until everything is written.
-    Members with a bad line are rejected whole; the load goes on without them.
+    Each table's lines are parsed once and staged with their verdicts; the
+    quarantine of bad lines, the per-member load report and the four RAW
+    tables are all derived from the staged lines and written as new segments,
+    then published with one manifest commit: the previous snapshot stays
+    current until everything is written.  Members with a bad line are
+    rejected whole; the load goes on without them.
     """
-    version = None
     found = wh.raw_manifest.latest()
-    if found is not None:
-        version = found[0]
+    version = None if found is None else found[0]
     folder = f"{wh.root}/raw"
+    run = uuid.uuid4().hex
+    typed = {t: _staged(wh, landing.table_lines(lines, t), f"typed_{t}", run) for t in EVENT_TABLES}
     entries: dict[str, list[str]] = {}
 
     quarantine_path = new_segment(f"{folder}/quarantine", "snapshot")
-    landing.parse_errors(lines).write.mode("errorifexists").parquet(quarantine_path)
+    errors = None
+    for table in EVENT_TABLES:
+        part = landing.errors_of(typed[table], table)
+        errors = part if errors is None else errors.unionByName(part)
+    errors.write.mode("errorifexists").parquet(quarantine_path)
     entries["quarantine"] = [quarantine_path]
-    rejected = (
-        wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select("archive_path", "member_name").distinct()
-    )
+    quarantine = wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    rejected = quarantine.select("archive_path", "member_name").distinct()
 
     report_path = new_segment(f"{folder}/load_report", "snapshot")
-    landing.load_report(lines, errors=wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)).write.mode(
-        "errorifexists"
-    ).parquet(report_path)
+    landing.load_report(lines, errors=quarantine).write.mode("errorifexists").parquet(report_path)
     entries["load_report"] = [report_path]
 
     for table in EVENT_TABLES:
         path = new_segment(f"{folder}/{table}", "snapshot")
-        landing.accepted_rows(lines, table, rejected=rejected).write.mode("errorifexists").parquet(path)
+        landing.accepted_of(typed[table], table, rejected).write.mode("errorifexists").parquet(path)
         entries[table] = [path]
 
     wh.raw_manifest.commit(entries, version)

@@ -20,10 +20,11 @@ Rules
   of the load goes on.  The reason of a bad line is the first failing check of
   ``not_json``, ``bad_uuid``, ``bad_time``, ``bad_type``.
 
-Everything is built-in Spark expressions: ``from_json`` into a string map (to
-see which fields are present and their raw text) and into the typed schema (to
-see which values fit their type).  Member verdicts are one small aggregate per
-member, joined back to the lines by member key.
+Everything is built-in Spark expressions: one ``from_json`` into a string map
+per line (to see which fields are present and their values), plus regular
+expressions on the raw line where the literal JSON token matters (numbers kept
+as written, booleans that must be true or false).  Member verdicts are one
+small aggregate per member, joined back to the lines by member key.
 """
 
 from __future__ import annotations
@@ -75,6 +76,12 @@ def _raw_number(line: Column, field: str) -> Column:
     return F.regexp_extract(line, pattern, 1)
 
 
+def _raw_boolean(line: Column, field: str) -> Column:
+    """The literal ``true`` or ``false`` written as the value of ``field``, else ''."""
+    pattern = '"' + field + r'"\s*:\s*(true|false)\s*[,}]'
+    return F.regexp_extract(line, pattern, 1)
+
+
 def typed_lines(lines: DataFrame, table: str) -> DataFrame:
     """Non-blank lines of one table's members, typed and checked.
 
@@ -82,15 +89,12 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
     Expects ``archive_path, member_name, line_no, line`` and keeps them.
     """
     cols = COLUMNS[table]
-    raw_map = F.from_json("line", "map<string,string>")
-    typed_schema = ", ".join(f"`{n}` {'boolean' if k == 'bool' else 'string'}" for n, k in cols)
     parsed = lines.where(~_is_blank(F.col("line"))).select(
         "archive_path",
         "member_name",
         "line_no",
         "line",
-        raw_map.alias("_m"),
-        F.from_json("line", typed_schema).alias("_t"),
+        F.from_json("line", "map<string,string>").alias("_m"),
     )
 
     values: dict[str, Column] = {}
@@ -111,9 +115,11 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
             time_bad.append(present & (~raw.rlike(TIME_PATTERN) | ts.isNull()))
             values[name] = F.coalesce(ts, default_for(kind))
         elif kind == "bool":
-            typed = F.col("_t")[name]
-            type_bad.append(present & typed.isNull())
-            values[name] = F.coalesce(typed, default_for(kind))
+            # The map holds true/false for a JSON boolean and for the strings
+            # "true"/"false" alike; the literal token tells them apart.
+            literal = _raw_boolean(F.col("line"), name)
+            type_bad.append(present & (literal == ""))
+            values[name] = F.when(present & (literal != ""), literal == "true").otherwise(default_for(kind))
         else:
             number = _raw_number(F.col("line"), name)
             text = F.when(present & (number != ""), number).otherwise(raw)
@@ -170,19 +176,35 @@ def load_report(lines: DataFrame, errors: DataFrame | None = None) -> DataFrame:
     )
 
 
+def table_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Typed non-blank lines of the members routed to ``table``, with ``reason``."""
+    mine = _routed_lines(lines).where(F.col("target_table") == table).drop("target_table")
+    return typed_lines(mine, table)
+
+
+def errors_of(typed: DataFrame, table: str) -> DataFrame:
+    """Bad lines among the typed lines of ``table``."""
+    return typed.where(F.col("reason").isNotNull()).select(
+        "archive_path", "member_name", "line_no", F.lit(table).alias("target_table"), "reason"
+    )
+
+
+def accepted_of(typed: DataFrame, table: str, rejected: DataFrame) -> DataFrame:
+    """RAW rows: good typed lines of members not in ``rejected`` (archive_path, member_name).
+
+    ``rejected`` has one row per rejected member, small next to the lines, so
+    adaptive execution can broadcast it after measuring it.
+    """
+    good = typed.where(F.col("reason").isNull()).join(rejected, ["archive_path", "member_name"], "left_anti")
+    return good.select(*[n for n, _ in COLUMNS[table]])
+
+
 def parse_errors(lines: DataFrame) -> DataFrame:
     """Every bad line of routed members, with its table and the first failing check."""
-    routed = _routed_lines(lines).where(F.col("target_table").isNotNull())
-    frames = []
+    out = None
     for table in EVENT_TABLES:
-        mine = routed.where(F.col("target_table") == table)
-        typed = typed_lines(mine, table).where(F.col("reason").isNotNull())
-        frames.append(
-            typed.select("archive_path", "member_name", "line_no", F.lit(table).alias("target_table"), "reason")
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        errors = errors_of(table_lines(lines, table), table)
+        out = errors if out is None else out.unionByName(errors)
     return out
 
 
@@ -192,11 +214,7 @@ def accepted_rows(lines: DataFrame, table: str, rejected: DataFrame | None = Non
     ``rejected`` may pass in the already known ``archive_path, member_name`` of
     members with a bad line.
     """
-    mine = _routed_lines(lines).where(F.col("target_table") == table).drop("target_table")
-    typed = typed_lines(mine, table)
+    typed = table_lines(lines, table)
     if rejected is None:
         rejected = typed.where(F.col("reason").isNotNull()).select("archive_path", "member_name").distinct()
-    # One row per rejected member: small next to the lines, so adaptive execution
-    # can broadcast it after measuring it.
-    good = typed.where(F.col("reason").isNull()).join(rejected, ["archive_path", "member_name"], "left_anti")
-    return good.select(*[n for n, _ in COLUMNS[table]])
+    return accepted_of(typed, table, rejected)
