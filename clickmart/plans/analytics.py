@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import (
+    CART_PATH,
     CONFIRMATION_PATH,
+    PAYMENT_PATH,
     funnel_counts,
     is_product,
     page_stage,
@@ -63,10 +65,6 @@ def daily_funnel(m: MartInputs) -> DataFrame:
     )
 
 
-def _facts_with_visitor(m: MartInputs) -> DataFrame:
-    return m.facts.join(m.device.select("click_id", "user_custom_id"), "click_id")
-
-
 def purchases_per_visitor(m: MartInputs) -> DataFrame:
     """Per buying visitor: purchases (weights), distinct product pages and sessions."""
     per_session_page = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
@@ -174,3 +172,68 @@ def orphan_events(m: MartInputs) -> DataFrame:
         .unionByName(count_rows(per_session.join(device_keys, "click_id", "left_anti"), "view_without_device", "views"))
         .unionByName(count_rows(per_session.join(geo_keys, "click_id", "left_anti"), "view_without_geo", "views"))
     )
+
+
+# Browser families named in the per-browser dashboards; other browsers are grouped.
+BROWSER_FAMILIES = ["Chrome", "Firefox", "InternetExplorer", "Safari"]
+OTHER_BROWSER = "Other"
+PHONE_DEVICE_TYPE = "Mobile"
+
+
+def browser_family(name: F.Column | str) -> F.Column:
+    """The browser family of a raw browser name: trimmed, case-insensitive, else 'Other'."""
+    n = F.lower(F.trim(F.col(name) if isinstance(name, str) else name))
+    out = F.lit(OTHER_BROWSER)
+    for family in reversed(BROWSER_FAMILIES):
+        out = F.when(n == family.lower(), F.lit(family)).otherwise(out)
+    return out
+
+
+def funnel_by_browser_family(m: MartInputs) -> DataFrame:
+    """Hourly funnel by browser family and platform (phone or other device).
+
+    The per-browser report groups raw browser names and device types, so a
+    trailing space or another letter case splits a browser in two.  This view
+    folds names into the four named families (others together) and device
+    types into phones ('Mobile') and other devices, counting only views of
+    sessions with a device row.
+    """
+    per_session = m.views.groupBy("click_id", "dt_hour", browser_family("browser_name").alias("browser_family")).agg(
+        *funnel_counts("page_url_path")
+    )
+    platform = F.when(F.col("device_type") == PHONE_DEVICE_TYPE, "phone").otherwise("other")
+    steps = ["product_page", "home_page", "cart_page", "payment_page", "confirm_page"]
+    return (
+        per_session.join(m.device.select("click_id", platform.alias("platform")), "click_id")
+        .groupBy("dt_hour", "browser_family", "platform")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in steps])
+    )
+
+
+def cart_abandonment(m: MartInputs) -> DataFrame:
+    """Per UTC day of a session's first view and device type: carts that never reached a confirmation.
+
+    Counts sessions with a cart view, with a payment view, and those of the
+    cart sessions that have a confirmation view; the abandonment rate is the
+    share of cart sessions without one.  Sessions without a device row appear
+    under device type 'unknown'.
+    """
+    sessions = m.views.groupBy("click_id").agg(
+        F.min("event_timestamp").alias("first_view"),
+        F.max((F.col("page_url_path") == CART_PATH).cast("int")).alias("has_cart"),
+        F.max((F.col("page_url_path") == PAYMENT_PATH).cast("int")).alias("has_payment"),
+        F.max((F.col("page_url_path") == CONFIRMATION_PATH).cast("int")).alias("has_confirmation"),
+    )
+    with_device = sessions.join(m.device.select("click_id", "device_type"), "click_id", "left")
+    carts = with_device.where(F.col("has_cart") == 1)
+    return (
+        carts.groupBy(
+            utc_day("first_view").alias("day"), F.coalesce("device_type", F.lit("unknown")).alias("device_type")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("cart_sessions"),
+            F.sum("has_payment").cast("bigint").alias("payment_sessions"),
+            F.sum("has_confirmation").cast("bigint").alias("confirmed_sessions"),
+        )
+        .withColumn("abandonment_rate", F.lit(1.0) - F.col("confirmed_sessions") / F.col("cart_sessions"))
+    )

@@ -116,3 +116,29 @@ UNION ALL SELECT 'location_without_browser', count(*) FROM le WHERE event_id NOT
 UNION ALL SELECT 'view_without_device', count(*) FROM views WHERE click_id NOT IN (SELECT click_id FROM de)
 UNION ALL SELECT 'view_without_geo', count(*) FROM views WHERE click_id NOT IN (SELECT click_id FROM ge)"""
 )
+
+FUNNEL_BY_BROWSER_FAMILY_SQL = (
+    CURRENT_ROWS_SQL
+    + f"""SELECT dt_hour,
+  CASE lower(trim(browser_name)) WHEN 'chrome' THEN 'Chrome' WHEN 'firefox' THEN 'Firefox'
+    WHEN 'internetexplorer' THEN 'InternetExplorer' WHEN 'safari' THEN 'Safari' ELSE 'Other' END AS browser_family,
+  CASE WHEN de.device_type = 'Mobile' THEN 'phone' ELSE 'other' END AS platform,
+  {_FUNNEL}
+FROM views v JOIN de ON de.click_id = v.click_id GROUP BY 1, 2, 3"""
+)
+
+CART_ABANDONMENT_SQL = (
+    CURRENT_ROWS_SQL
+    + """, sessions AS (
+  SELECT click_id, min(event_timestamp) AS first_view,
+         bool_or(page_url_path = '/cart') AS has_cart, bool_or(page_url_path = '/payment') AS has_payment,
+         bool_or(page_url_path = '/confirmation') AS has_confirmation
+  FROM views GROUP BY click_id)
+SELECT CAST(to_timestamp(floor(epoch(s.first_view) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       coalesce(de.device_type, 'unknown') AS device_type,
+       count(*) AS cart_sessions, count(*) FILTER (WHERE has_payment) AS payment_sessions,
+       count(*) FILTER (WHERE has_confirmation) AS confirmed_sessions,
+       1.0 - (count(*) FILTER (WHERE has_confirmation)) / count(*) AS abandonment_rate
+FROM sessions s LEFT JOIN de ON de.click_id = s.click_id
+WHERE has_cart GROUP BY 1, 2"""
+)

@@ -370,3 +370,11 @@ def hourly_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.purchase_propensity(_inputs(spark, folder))
+
+
+def funnel_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.funnel_by_browser_family(_inputs(spark, folder))
+
+
+def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cart_abandonment(_inputs(spark, folder))
