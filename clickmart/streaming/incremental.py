@@ -12,8 +12,9 @@ adding it twice (see :mod:`clickmart.sources.warehouse`).
   maximum over the few segments, and :func:`compact_log` folds them into one
   when there are many.  The cost of a batch is proportional to the batch.
 * **Hourly funnel** (:func:`maintain_hourly_funnel`): a view's funnel step and
-  hour depend on its own event only.  For the events a batch touches, the
-  job subtracts their old views' counts and adds their new views' counts, so
+  hour depend on its own event only.  The job keeps the current browser and
+  location rows (:class:`EventState`); for the events a batch touches, it
+  subtracts their old views' counts and adds their new views' counts, so
   corrections move a count to its new hour or step and repeats never count
   twice.
 * **Hourly purchases** (:func:`maintain_products_per_hour`): a purchase depends
@@ -117,8 +118,15 @@ def _split(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col(_TAG) == table).select(*store_columns(table))
 
 
-class EventLog:
-    """Append-only logs of browser and location rows, one segment per micro-batch."""
+class EventState:
+    """Current browser and location rows of everything a stream has seen.
+
+    Each micro-batch appends its own per-key winners as a segment labelled by
+    the batch; since the current row is a per-key maximum, the current state is
+    the maximum over the segments, whatever their number.  :meth:`compact`
+    folds the segments into one every so often, so a batch reads about one
+    row per key instead of every version ever delivered.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.browser = TableStore(spark, f"{root}/browser_events", store_schema("browser_events"))
@@ -143,8 +151,14 @@ class EventLog:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         label = _label(batch_id)
-        self.browser.append(_split(batch, "browser_events"), label)
-        self.location.append(_split(batch, "location_events"), label)
+        for store, table in ((self.browser, "browser_events"), (self.location, "location_events")):
+            store.append(current_rows(_split(batch, table), table).select(*store_columns(table)), label)
+
+    def compact(self) -> None:
+        """Fold the segments once there are many; call only after the batch's report is published."""
+        for store, table in ((self.browser, "browser_events"), (self.location, "location_events")):
+            if len(store.labels()) > COMPACT_AFTER_SEGMENTS:
+                compact_log(store, table)
 
 
 def _touched_events(batch: DataFrame) -> DataFrame:
@@ -188,7 +202,7 @@ def maintain_hourly_funnel(
     spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``<root>/report`` equal to the hourly funnel over every row seen so far."""
-    log = EventLog(spark, f"{root}/log")
+    log = EventState(spark, f"{root}/state")
     report = TableStore(spark, f"{root}/report", HOURLY_FUNNEL_SCHEMA)
     measures = ["views"] + FUNNEL_STEPS
 
@@ -206,6 +220,7 @@ def maintain_hourly_funnel(
         after = counts(log.stores(), touched)
         delta = _signed(before, -1, measures).unionByName(after)
         _merge_counts(report, delta, ["dt_hour"], measures, "views", batch_id)
+        log.compact()
 
     return start(stream, handle, checkpoint, available_now)
 
@@ -217,7 +232,7 @@ def maintain_products_per_hour(
     spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``<root>/report`` equal to purchases per hour and page over every row seen so far."""
-    log = EventLog(spark, f"{root}/log")
+    log = EventState(spark, f"{root}/state")
     report = TableStore(spark, f"{root}/report", PRODUCTS_SCHEMA)
 
     def facts(stores: EventStores, sessions: DataFrame) -> DataFrame:
@@ -246,6 +261,7 @@ def maintain_products_per_hour(
         after = facts(new_stores, sessions)
         delta = _signed(before, -1, ["purchase_cnt"]).unionByName(after)
         _merge_counts(report, delta, ["dt_hour", "page_url_path"], ["purchase_cnt"], "purchase_cnt", batch_id)
+        log.compact()
 
     return start(stream, handle, checkpoint, available_now)
 

@@ -52,7 +52,9 @@ def _stage(spark, folder, scratch):
     return n
 
 
-def test_hourly_funnel_and_products_survive_restart(spark, odd_folder, scratch):
+def test_hourly_funnel_and_products_survive_restart(spark, odd_folder, scratch, monkeypatch):
+    # Fold the stream state often, so compaction happens between batches too.
+    monkeypatch.setattr(incremental, "COMPACT_AFTER_SEGMENTS", 3)
     loads = _stage(spark, odd_folder, scratch)
     first, rest = range(0, loads // 2), range(loads // 2, loads)
     for table in ("browser_events", "location_events"):
