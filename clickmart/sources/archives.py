@@ -69,13 +69,20 @@ def relative_path(path: F.Column, root: str) -> F.Column:
     ).otherwise(path)
 
 
-def expand_archives(spark: SparkSession, root: str) -> DataFrame:
+def expand_archives(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
     """One row per line of every member of every zip archive under ``root``.
 
     ``archive_path`` is relative to ``root``; ``line_no`` counts from 1 within a
     member; blank lines are kept.
+
+    Each archive is one unsplittable input split, so the scan spreads archives
+    over tasks without shuffling their bytes, but one very large archive still
+    lands in one task.  With ``spread`` the expanded lines are redistributed
+    evenly, so the parsing that follows runs on all executors whatever the
+    archive sizes.
     """
     files = list_archives(spark, root).select(relative_path(F.col("path"), root).alias("archive_path"), "content")
-    # Each archive is one unsplittable input split, so the scan already spreads
-    # archives over tasks without a shuffle of their bytes.
-    return files.mapInPandas(_expand_batches, LINE_SCHEMA)
+    lines = files.mapInPandas(_expand_batches, LINE_SCHEMA)
+    if not spread:
+        return lines
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
