@@ -55,3 +55,23 @@ lasts AS (SELECT * FROM winners QUALIFY row_number() OVER (PARTITION BY event_id
         for c in _LOC_REST
     )
 )
+
+_DEV = COLUMNS["device_events"]
+_DEV_FILLED = ", ".join(f"coalesce({n}, {_SQL_DEFAULTS[k]}) AS {n}" for n, k in _DEV)
+_DEV_REST = [n for n, _ in _DEV if n != "click_id"]
+_DEV_ROW = "row(" + ", ".join(_DEV_REST) + ")"
+VALIDITY_HISTORY_SQL = f"""WITH filled AS (SELECT {_DEV_FILLED}, insert_time FROM device_events),
+winners AS (SELECT * FROM filled QUALIFY row_number() OVER (
+  PARTITION BY click_id, insert_time ORDER BY {", ".join(c + " DESC" for c in _DEV_REST)}) = 1),
+flagged AS (SELECT *, CASE WHEN lag({_DEV_ROW}) OVER (PARTITION BY click_id ORDER BY insert_time)
+                             IS NOT DISTINCT FROM {_DEV_ROW} THEN 0 ELSE 1 END AS new_version FROM winners),
+numbered AS (SELECT *, sum(new_version) OVER (PARTITION BY click_id ORDER BY insert_time) AS version FROM flagged),
+versions AS (SELECT click_id, version, min(insert_time) AS first_load,
+                    {", ".join(f"any_value({c}) AS {c}" for c in _DEV_REST)}
+             FROM numbered GROUP BY click_id, version)
+SELECT click_id, {", ".join(_DEV_REST)},
+  CAST(first_load AT TIME ZONE 'UTC' AS DATE) AS dt_from,
+  coalesce(lead(CAST(first_load AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY click_id ORDER BY version),
+           DATE '2077-01-01') AS dt_to,
+  CASE WHEN lead(version) OVER (PARTITION BY click_id ORDER BY version) IS NULL THEN 1 ELSE 0 END AS is_active
+FROM versions"""

@@ -47,6 +47,7 @@ CASES = [
     (q.late_arrivals_report, quality_sql.LATE_ARRIVALS_REPORT_SQL),
     (q.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT_SQL),
     (q.column_quality_summary, quality_sql.COLUMN_QUALITY_SUMMARY_SQL),
+    (q.validity_history, quality_sql.VALIDITY_HISTORY_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
 ]
