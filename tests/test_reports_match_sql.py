@@ -11,6 +11,7 @@ import pytest
 
 from clickmart import queries as q
 from clickmart.plans import analytics_sql, marts_sql, quality_sql
+from clickmart.sources import landing_sql
 from helpers import duckdb_rows, rows_of
 from conftest import table_folder
 
@@ -48,6 +49,9 @@ CASES = [
     (q.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT_SQL),
     (q.column_quality_summary, quality_sql.COLUMN_QUALITY_SUMMARY_SQL),
     (q.validity_history, quality_sql.VALIDITY_HISTORY_SQL),
+    (q.archive_routes, landing_sql.ARCHIVE_ROUTES_SQL),
+    (q.landing_parse_errors, landing_sql.PARSE_ERRORS_SQL),
+    (q.landing_load_report, landing_sql.LOAD_REPORT_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
 ]
