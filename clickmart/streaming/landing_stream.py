@@ -62,15 +62,40 @@ class StreamedRaw:
         return out
 
 
+def _typed_batch(batch: DataFrame) -> dict[str, DataFrame]:
+    """Each table's typed lines of a micro-batch, parsed once and kept for the batch's writes.
+
+    Cached blocks lost with an executor are recomputed from the batch's files.
+    """
+    return {t: landing.table_lines(batch, t).persist() for t in EVENT_TABLES}
+
+
+def _release(typed: dict[str, DataFrame]) -> None:
+    for df in typed.values():
+        df.unpersist()
+
+
+def _errors(typed: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for t in EVENT_TABLES:
+        part = landing.errors_of(typed[t], t)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def ingest_landing(stream: DataFrame, raw: StreamedRaw, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = _label(batch_id)
-        errors_path = raw.quarantine.append(landing.parse_errors(batch), label)
-        errors = raw.spark.read.schema(QUARANTINE_SCHEMA).parquet(errors_path)
-        raw.report.append(landing.load_report(batch, errors=errors), label)
-        rejected = errors.select("archive_path", "member_name").distinct()
-        for t in EVENT_TABLES:
-            raw.tables[t].append(landing.accepted_rows(batch, t, rejected=rejected), label)
+        typed = _typed_batch(batch)
+        try:
+            errors_path = raw.quarantine.append(_errors(typed), label)
+            errors = raw.spark.read.schema(QUARANTINE_SCHEMA).parquet(errors_path)
+            raw.report.append(landing.load_report(batch, errors=errors), label)
+            rejected = errors.select("archive_path", "member_name").distinct()
+            for t in EVENT_TABLES:
+                raw.tables[t].append(landing.accepted_of(typed[t], t, rejected), label)
+        finally:
+            _release(typed)
 
     return start(stream, handle, checkpoint, available_now)
 
@@ -87,20 +112,24 @@ def promote_landing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = _label(batch_id)
-        errors = landing.parse_errors(batch)
-        rejected = errors.select("archive_path", "member_name").distinct()
-        for t in EVENT_TABLES:
-            store = stores[t]
-            _, entries = store.state()
-            earlier = [s for lab in entries if lab != label for s in entries[lab]]
-            latest = None
-            if earlier:
-                latest = store.spark.read.schema(store.schema).parquet(*earlier).agg(F.max("insert_time")).first()[0]
-            stamp = (latest + _dt.timedelta(seconds=1)) if latest else _dt.datetime.now(_dt.timezone.utc)
-            rows = landing.accepted_rows(batch, t, rejected=rejected).withColumn(
-                "insert_time", F.lit(stamp).cast("timestamp")
-            )
-            store.append(rows, label)
+        typed = _typed_batch(batch)
+        try:
+            rejected = _errors(typed).select("archive_path", "member_name").distinct()
+            for t in EVENT_TABLES:
+                store = stores[t]
+                _, entries = store.state()
+                earlier = [s for lab in entries if lab != label for s in entries[lab]]
+                latest = None
+                if earlier:
+                    stored = store.spark.read.schema(store.schema).parquet(*earlier)
+                    latest = stored.agg(F.max("insert_time")).first()[0]
+                stamp = (latest + _dt.timedelta(seconds=1)) if latest else _dt.datetime.now(_dt.timezone.utc)
+                rows = landing.accepted_of(typed[t], t, rejected).withColumn(
+                    "insert_time", F.lit(stamp).cast("timestamp")
+                )
+                store.append(rows, label)
+        finally:
+            _release(typed)
 
     return start(stream, handle, checkpoint, available_now)
 
