@@ -116,3 +116,38 @@ def test_landing_ingest_equals_batch_load(spark, small_folder, scratch):
         rejected = sum(1 for r in report if r["target_table"] == table and r["status"] == "rejected_bad_line")
         assert got[table] == (landing.accepted_rows(lines, table).count(), rejected)
         assert rows_of(raw.tables[table].read()) == rows_of(landing.accepted_rows(lines, table))
+
+
+def test_promote_stream_survives_restart(spark, small_folder, scratch):
+    from clickmart.plans import pipeline
+    from clickmart.schemas import EVENT_TABLES, KEYS
+
+    lines = read_table(spark, small_folder, "landing_lines")
+    members = sorted(tuple(r) for r in lines.select("archive_path", "member_name").distinct().collect())
+    for i, (path, member) in enumerate(members):
+        lines.where((F.col("archive_path") == path) & (F.col("member_name") == member)).coalesce(1).write.parquet(
+            f"{scratch}/stage/{i:03d}"
+        )
+    wh = pipeline.Warehouse(spark, f"{scratch}/wh")
+    wh.attach_stores(small_folder)
+    stores = {t: wh.store(t) for t in EVENT_TABLES}
+    half = len(members) // 2
+    for phase in (range(0, half), range(half, len(members))):
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        for i in phase:
+            src = f"{scratch}/stage/{i:03d}"
+            for name in os.listdir(src):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(src, name), f"{scratch}/in/{i:03d}-{name}")
+        stream = landing_stream.lines_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+        incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{scratch}/_cp"))
+    got = {r["table_name"]: (r["appended_rows"], r["current_rows"]) for r in landing_stream.promotion_summary(stores).collect()}
+    for t in EVENT_TABLES:
+        accepted = landing.accepted_rows(lines, t)
+        both = read_table(spark, small_folder, t).unionByName(
+            accepted.withColumn("insert_time", F.current_timestamp().cast("timestamp"))
+        )
+        keys = current_rows(both, t, [KEYS[t]]).count()
+        assert got[t] == (accepted.count(), keys)
+        stamps = [r[0] for r in stores[t].read().agg(F.max("insert_time")).collect()]
+        assert stamps[0] is not None

@@ -102,3 +102,35 @@ def test_refresh_publishes_sorted_marts_that_obey_the_laws(spark, small_folder,
     seg = wh.mart("rep5_users_segment").collect()
     total_users = seg[0]["user_total_cnt"]
     assert max(r["user_cnt"] for r in seg) <= total_users <= sum(r["user_cnt"] for r in seg)
+
+
+def test_end_to_end_refresh_equals_reports_on_promoted_stores(spark, small_folder, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.attach_stores(small_folder)
+    lines = read_table(spark, small_folder, "landing_lines")
+    counts = {r["mart_name"]: r["rows"] for r in pipeline.run_snapshot(wh, lines, LOAD).collect()}
+    stamped = {
+        t: read_table(spark, small_folder, t).unionByName(
+            landing.accepted_rows(lines, t).withColumn("insert_time", F.lit(LOAD).cast("timestamp"))
+        )
+        for t in EVENT_TABLES
+    }
+    inputs = marts.MartInputs(EventStores(*(stamped[t] for t in EVENT_TABLES)))
+    for name in MART_NAMES:
+        expected = marts.MART_BUILDERS[name](inputs)
+        assert counts[name] == expected.count()
+        assert rows_of(wh.mart(name)) == rows_of(expected.select(*wh.mart(name).columns))
+
+
+def test_failed_load_changes_nothing_downstream(spark, small_folder, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.attach_stores(small_folder)
+    lines = read_table(spark, small_folder, "landing_lines")
+    pipeline.run_snapshot(wh, lines, LOAD)
+    stores_before = {t: wh.store(t).state() for t in EVENT_TABLES}
+    marts_before = wh.cdm_manifest.latest()
+    broken = lines.withColumn("line", F.when(F.col("line_no") > 0, F.raise_error(F.lit("broken archive"))).cast("string"))
+    with pytest.raises(Exception):
+        pipeline.run_snapshot(wh, broken, LOAD + dt.timedelta(days=7))
+    assert {t: wh.store(t).state() for t in EVENT_TABLES} == stores_before
+    assert wh.cdm_manifest.latest() == marts_before
