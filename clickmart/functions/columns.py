@@ -1,16 +1,13 @@
 """Column expressions shared by the jobs.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation.  The only exception is :func:`round_half_even`, a vectorised
-pandas UDF that is only ever applied to small report outputs.
+code generation.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickmart.schemas import COLUMNS, EPOCH, ZERO_UUID
 
@@ -100,23 +97,28 @@ def funnel_counts(path: Column | str) -> list[Column]:
     ]
 
 
-def _round_series(values: pd.Series, digits: pd.Series) -> pd.Series:
-    # Python's round() works on the exact binary value of the double and sends
-    # exact halves to the even neighbour, which is the rule the reports use.
-    return pd.Series(
-        [None if pd.isna(v) else round(float(v), int(d)) for v, d in zip(values, digits)],
-        dtype="float64",
-    )
-
-
-_round_udf = F.pandas_udf(_round_series, T.DoubleType())
+# Veltkamp's splitting constant for doubles (2**27 + 1).
+_SPLIT = 134217729.0
 
 
 def round_half_even(value: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, halves to even on its exact value.
-
-    ``round(1/16, 3)`` gives 0.062 and ``round(203/400, 3)`` gives 0.507.  It runs
-    as an Arrow-batched pandas UDF and is meant for small report outputs only.
+    """Round a double to ``digits`` decimals, halves to even on its exact binary value.
+
+    ``round(1/16, 3)`` gives 0.062, ``round(203/400, 3)`` gives 0.507 (the double
+    lies just below the half) and ``round(1/80, 3)`` gives 0.013 (just above),
+    exactly as Python's ``round``.  The scaled value ``p = x * 10**digits`` is
+    rounded to nearest; only when ``p`` is exactly a half does the rounding error
+    of the multiplication decide.  That error is computed exactly with Dekker's
+    product (Veltkamp's split), so everything stays a built-in expression.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return _round_udf(v.cast("double"), F.lit(digits))
+    x = (F.col(value) if isinstance(value, str) else value).cast("double")
+    scale = float(10**digits)
+    p = x * F.lit(scale)
+    c = F.lit(_SPLIT) * x
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    tie = (p - F.floor(p)) == 0.5
+    rounded = F.when(tie & (err > 0), F.ceil(p)).when(tie & (err < 0), F.floor(p)).otherwise(F.rint(p))
+    # Beyond 2**52 every double is a whole number already.
+    return F.when(F.abs(p) >= F.lit(2.0**52), x).otherwise(rounded.cast("double") / F.lit(scale))

@@ -86,3 +86,11 @@ def test_repeated_rows_and_repartitioning_change_no_report(spark):
     )
     for name, build in marts.MART_BUILDERS.items():
         assert rows_of(build(marts.MartInputs(doubled))) == rows_of(build(marts.MartInputs(stores))), name
+
+
+def test_half_even_rounding_matches_python_round(spark):
+    values = [a / b for b in range(1, 401) for a in range(0, b + 1)] + [2.675, -2.675, 1.0005, 1e17, -0.0004]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for digits in (2, 3):
+        got = [r[0] for r in df.select(round_half_even("x", digits)).collect()]
+        assert got == [round(v, digits) for v in values]
