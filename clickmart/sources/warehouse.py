@@ -24,6 +24,7 @@ copying it.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -63,16 +64,22 @@ class Manifest:
         return f"{self.folder.rstrip('/')}/{MANIFEST_DIR}"
 
     def latest(self) -> tuple[int, dict[str, list[str]]] | None:
+        """The highest committed version and its entries, or None before the first commit.
+
+        Versions are found by listing the manifest folder; only the newest one
+        is read, so the cost does not grow with the number of versions kept.
+        """
         try:
-            df = self.spark.read.schema("entry string, segments array<string>, v long").json(self.path)
+            files = self.spark.read.format("text").load(self.path).inputFiles()
         except AnalysisException:
             return None
-        # Manifests are a few rows of metadata per version.
-        rows = df.collect()
-        if not rows:
+        versions = [int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/[^/]+$", f))]
+        if not versions:
             return None
-        version = max(r["v"] for r in rows)
-        return version, {r["entry"]: list(r["segments"] or []) for r in rows if r["v"] == version}
+        version = max(versions)
+        # A manifest is a few rows of metadata.
+        rows = self.spark.read.schema("entry string, segments array<string>").json(f"{self.path}/v={version}").collect()
+        return version, {r["entry"]: list(r["segments"] or []) for r in rows}
 
     def commit(self, entries: dict[str, list[str]], expected_version: int | None) -> int:
         """Publish ``entries`` as the next version; fails if another writer got there first."""
