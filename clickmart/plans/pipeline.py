@@ -25,7 +25,7 @@ from clickmart.schemas import EVENT_TABLES, MART_NAMES, MART_SCHEMAS, MART_SORT_
 from clickmart.operators.latest import current_rows
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores
-from clickmart.sources.warehouse import Manifest, TableStore, new_segment, read_segments
+from clickmart.sources.warehouse import Manifest, TableStore, conform, new_segment, read_segments
 
 # Snapshots are loaded at 07:00 UTC on the day named in their landing folder.
 LOAD_HOUR_UTC = 7
@@ -77,6 +77,18 @@ class Warehouse:
         schema = {"load_report": REPORT_SCHEMA, "quarantine": QUARANTINE_SCHEMA}.get(entry) or raw_schema(entry)
         return read_segments(self.spark, segments, schema)
 
+    def register_views(self) -> list[str]:
+        """Temp views over the published tables, named ``raw_<t>``, ``ods_<t>`` and ``cdm_<mart>``, for SQL users."""
+        names = []
+        for table in EVENT_TABLES:
+            self.raw(table).createOrReplaceTempView(f"raw_{table}")
+            self.store(table).read().createOrReplaceTempView(f"ods_{table}")
+            names += [f"raw_{table}", f"ods_{table}"]
+        for name in MART_NAMES:
+            self.mart(name).createOrReplaceTempView(f"cdm_{name}")
+            names.append(f"cdm_{name}")
+        return names
+
     def attach_stores(self, folder: str) -> None:
         """Start the four stores from the tables of an existing table folder (not copied)."""
         for table in EVENT_TABLES:
@@ -105,18 +117,20 @@ def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     for table in EVENT_TABLES:
         part = landing.errors_of(typed[table], table)
         errors = part if errors is None else errors.unionByName(part)
-    errors.write.mode("errorifexists").parquet(quarantine_path)
+    conform(errors, QUARANTINE_SCHEMA).write.mode("errorifexists").parquet(quarantine_path)
     entries["quarantine"] = [quarantine_path]
     quarantine = wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
     rejected = quarantine.select("archive_path", "member_name").distinct()
 
     report_path = new_segment(f"{folder}/load_report", "snapshot")
-    landing.load_report(lines, errors=quarantine).write.mode("errorifexists").parquet(report_path)
+    report = landing.load_report(lines, errors=quarantine)
+    conform(report, REPORT_SCHEMA).write.mode("errorifexists").parquet(report_path)
     entries["load_report"] = [report_path]
 
     for table in EVENT_TABLES:
         path = new_segment(f"{folder}/{table}", "snapshot")
-        landing.accepted_of(typed[table], table, rejected).write.mode("errorifexists").parquet(path)
+        rows = landing.accepted_of(typed[table], table, rejected)
+        conform(rows, raw_schema(table)).write.mode("errorifexists").parquet(path)
         entries[table] = [path]
 
     wh.raw_manifest.commit(entries, version)
@@ -209,9 +223,9 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
             result = marts.top10_pages_browser_device(staged, top)
         else:
             result = marts.MART_BUILDERS[name](staged)
-        columns = [c.strip().split(" ")[0] for c in MART_SCHEMAS[name].split(",")]
         path = new_segment(f"{wh.root}/cdm/{name}", "refresh")
-        result.select(*columns).orderBy(*MART_SORT_KEYS[name]).write.mode("errorifexists").parquet(path)
+        ordered = conform(result, MART_SCHEMAS[name]).orderBy(*MART_SORT_KEYS[name])
+        ordered.write.mode("errorifexists").parquet(path)
         entries[name] = [path]
     wh.cdm_manifest.commit(entries, version)
     return mart_row_counts(wh)

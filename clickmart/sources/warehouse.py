@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST_DIR = "_manifest"
@@ -104,6 +105,16 @@ class Manifest:
         return version
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the columns, order and types of a declared schema.
+
+    Columns are matched by name; a column that cannot be cast safely, or is
+    missing, fails the write instead of storing a different layout.
+    """
+    struct = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
+    return df.to(struct)
+
+
 def new_segment(folder: str, label: str) -> str:
     return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -149,8 +160,9 @@ class TableStore:
         return read_segments(self.spark, self.segments(), self.schema)
 
     def write_segment(self, df: DataFrame, label: str) -> str:
+        """Write ``df`` as a new segment, conformed to the table's declared schema."""
         path = new_segment(self.folder, label)
-        df.write.mode("errorifexists").parquet(path)
+        conform(df, self.schema).write.mode("errorifexists").parquet(path)
         return path
 
     def publish(self, entries: dict[str, list[str]], version: int | None) -> None:

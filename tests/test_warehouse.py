@@ -134,3 +134,14 @@ def test_failed_load_changes_nothing_downstream(spark, small_folder, scratch):
         pipeline.run_snapshot(wh, broken, LOAD + dt.timedelta(days=7))
     assert {t: wh.store(t).state() for t in EVENT_TABLES} == stores_before
     assert wh.cdm_manifest.latest() == marts_before
+
+
+def test_published_tables_are_queryable_by_name(spark, small_folder, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.attach_stores(small_folder)
+    pipeline.run_snapshot(wh, read_table(spark, small_folder, "landing_lines"), LOAD)
+    names = wh.register_views()
+    assert "cdm_rep1_events_per_hour" in names and "ods_browser_events" in names and "raw_geo_events" in names
+    hourly = spark.sql("SELECT sum(product_page) FROM cdm_rep1_events_per_hour").first()[0]
+    assert hourly == wh.mart("rep1_events_per_hour").agg(F.sum("product_page")).first()[0]
+    assert spark.sql("SELECT count(*) FROM raw_geo_events").first()[0] == wh.raw("geo_events").count()
