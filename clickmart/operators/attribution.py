@@ -13,8 +13,8 @@ Skew: one automated session can hold a large share of all events.  The
 per-session confirmation count is a partial aggregate, and the purchase facts
 are pre-aggregated per (session, hour, page, browser, campaign) before they are
 joined to per-session tables, so a hot session shrinks to a bounded number of
-rows before any shuffle on ``click_id`` alone.  Row-level joins on ``click_id``
-rely on adaptive execution's skew-join splitting.
+rows before any shuffle on ``click_id`` alone.  The row-level attribution
+splits off hot sessions and joins them against a bounded broadcast.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import CONFIRMATION_PATH, hour_bucket, is_product
+from clickmart.operators.skew import lookup_join
 from clickmart.sources.tables import EventStores
 
 VIEW_COLUMNS = [
@@ -63,11 +64,14 @@ def session_confirmations(views: DataFrame) -> DataFrame:
 
 
 def purchase_attribution(views: DataFrame) -> DataFrame:
-    """One row per product view of a confirmed session, weighted by its confirmations."""
+    """One row per product view of a confirmed session, weighted by its confirmations.
+
+    The row-level join on the session splits off very hot sessions and joins
+    them without a shuffle (:func:`clickmart.operators.skew.lookup_join`).
+    """
     confirmations = session_confirmations(views)
     return (
-        views.where(is_product("page_url_path"))
-        .join(confirmations, "click_id")
+        lookup_join(views.where(is_product("page_url_path")), confirmations, "click_id")
         .select(
             "event_id",
             "click_id",
