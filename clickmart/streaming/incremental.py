@@ -64,7 +64,7 @@ def start(
     return writer.start()
 
 
-def _label(batch_id: int) -> str:
+def batch_label(batch_id: int) -> str:
     return f"batch={batch_id:012d}"
 
 
@@ -78,7 +78,7 @@ def compact_log(store: TableStore, table: str) -> None:
 def upsert_latest(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
     """Merge a micro-batch into a current-state store keyed by the table's key."""
     winners = current_rows(batch, table).select(*store_columns(table))
-    store.append(winners, _label(batch_id))
+    store.append(winners, batch_label(batch_id))
     if len(store.labels()) > COMPACT_AFTER_SEGMENTS:
         compact_log(store, table)
 
@@ -150,7 +150,7 @@ class EventState:
         )
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
+        label = batch_label(batch_id)
         for store, table in ((self.browser, "browser_events"), (self.location, "location_events")):
             store.append(current_rows(_split(batch, table), table).select(*store_columns(table)), label)
 
@@ -167,7 +167,7 @@ def _touched_events(batch: DataFrame) -> DataFrame:
 
 
 def _already_applied(table: TableStore, batch_id: int) -> bool:
-    return _label(batch_id) in table.state()[1]
+    return batch_label(batch_id) in table.state()[1]
 
 
 def _merge_counts(
@@ -186,7 +186,7 @@ def _merge_counts(
         .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
         .where(F.col(keep) != 0)
     )
-    label = _label(batch_id)
+    label = batch_label(batch_id)
     path = table.write_segment(merged, label)
     table.publish({label: [path]}, version)
 
@@ -214,7 +214,7 @@ def maintain_hourly_funnel(
         if _already_applied(report, batch_id):
             return
         touched = _touched_events(batch)
-        label = _label(batch_id)
+        label = batch_label(batch_id)
         before = counts(log.stores(exclude=label), touched)
         log.append(batch, batch_id)
         after = counts(log.stores(), touched)
@@ -250,7 +250,7 @@ def maintain_products_per_hour(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(report, batch_id):
             return
-        label = _label(batch_id)
+        label = batch_label(batch_id)
         touched = _touched_events(batch)
         old_stores = log.stores(exclude=label)
         log.append(batch, batch_id)

@@ -20,7 +20,7 @@ from clickmart.operators.latest import current_rows
 from clickmart.schemas import EVENT_TABLES, KEYS, raw_schema
 from clickmart.sources import landing
 from clickmart.sources.warehouse import TableStore
-from clickmart.streaming.incremental import _label, start
+from clickmart.streaming.incremental import batch_label, start
 
 LINE_SCHEMA = "archive_path string, member_name string, line_no bigint, line string"
 REPORT_SCHEMA = (
@@ -85,7 +85,7 @@ def _errors(typed: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_landing(stream: DataFrame, raw: StreamedRaw, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
+        label = batch_label(batch_id)
         typed = _typed_batch(batch)
         try:
             errors_path = raw.quarantine.append(_errors(typed), label)
@@ -111,7 +111,7 @@ def promote_landing(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
+        label = batch_label(batch_id)
         typed = _typed_batch(batch)
         try:
             rejected = _errors(typed).select("archive_path", "member_name").distinct()
