@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,12 +97,28 @@ class Warehouse:
             self.store(table).create({"initial": [f"{folder.rstrip('/')}/{table}.parquet"]})
 
 
+# Independent writes submitted at once, so small jobs share the cluster's cores.
+CONCURRENT_WRITES = 4
+
+
+def _run_all(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent write tasks concurrently; re-raise the first failure after all stop."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(futures.values())
+    for future in futures.values():
+        if future.exception() is not None:
+            raise future.exception()
+    return {name: future.result() for name, future in futures.items()}
+
+
 def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     """Type a landing snapshot and publish it as the new RAW snapshot.
 
-    Each table's lines are parsed once and staged with their verdicts; the
-    quarantine of bad lines, the per-member load report and the four RAW
-    tables are all derived from the staged lines and written as new segments,
+    Each table's lines are parsed once and staged with their verdicts (the four
+    tables concurrently); the quarantine of bad lines, the per-member load
+    report and the four RAW tables are derived from the staged lines and
+    written as new segments,
     then published with one manifest commit: the previous snapshot stays
     current until everything is written.  Members with a bad line are
     rejected whole; the load goes on without them.
@@ -109,7 +127,10 @@ def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     version = None if found is None else found[0]
     folder = f"{wh.root}/raw"
     run = uuid.uuid4().hex
-    typed = {t: _staged(wh, landing.table_lines(lines, t), f"typed_{t}", run) for t in EVENT_TABLES}
+    typed_paths = _run_all(
+        {t: (lambda t=t: _stage_path(wh, landing.table_lines(lines, t), f"typed_{t}", run)) for t in EVENT_TABLES}
+    )
+    typed = {t: wh.spark.read.parquet(typed_paths[t]) for t in EVENT_TABLES}
     entries: dict[str, list[str]] = {}
 
     quarantine_path = new_segment(f"{folder}/quarantine", "snapshot")
@@ -127,11 +148,14 @@ def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     conform(report, REPORT_SCHEMA).write.mode("errorifexists").parquet(report_path)
     entries["load_report"] = [report_path]
 
-    for table in EVENT_TABLES:
+    def write_raw(table: str) -> str:
         path = new_segment(f"{folder}/{table}", "snapshot")
         rows = landing.accepted_of(typed[table], table, rejected)
         conform(rows, raw_schema(table)).write.mode("errorifexists").parquet(path)
-        entries[table] = [path]
+        return path
+
+    written = _run_all({t: (lambda t=t: write_raw(t)) for t in EVENT_TABLES})
+    entries.update({t: [written[t]] for t in EVENT_TABLES})
 
     wh.raw_manifest.commit(entries, version)
     return entries
@@ -188,46 +212,54 @@ def compact(wh: Warehouse) -> DataFrame:
     return store_row_counts(wh)
 
 
-def _staged(wh: Warehouse, df: DataFrame, name: str, run: str) -> DataFrame:
-    """Write a shared intermediate once and read it back, cutting its lineage."""
+def _stage_path(wh: Warehouse, df: DataFrame, name: str, run: str) -> str:
     path = f"{wh.root}/_staging/{run}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    return wh.spark.read.parquet(path)
+    return path
+
+
+def _staged(wh: Warehouse, df: DataFrame, name: str, run: str) -> DataFrame:
+    """Write a shared intermediate once and read it back, cutting its lineage."""
+    return wh.spark.read.parquet(_stage_path(wh, df, name, run))
 
 
 def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
     """Recompute and publish the nine reporting tables.
 
     The shared relations (views, purchase facts, current device and geo rows)
-    are computed once and staged.  Each table is then written, sorted by its
-    sort key, into a new segment; the first failing table stops the run.  Only
-    when all nine are complete does one manifest commit replace them together,
-    so readers never mix tables of two refreshes.
+    are computed once and staged.  The nine tables are then written
+    concurrently, each sorted by its sort key into a new segment.  Only when all
+    nine are complete does one manifest commit replace them together, so readers
+    never mix tables of two refreshes; if any table fails, nothing is published.
     """
     run = uuid.uuid4().hex
     found = wh.cdm_manifest.latest()
     version = None if found is None else found[0]
     base = marts.MartInputs(stores)
-    views = _staged(wh, base.views, "views", run)
+    paths = _run_all(
+        {
+            "views": lambda: _stage_path(wh, base.views, "views", run),
+            "device": lambda: _stage_path(wh, base.device, "device", run),
+            "geo": lambda: _stage_path(wh, base.geo, "geo", run),
+        }
+    )
+    views = wh.spark.read.parquet(paths["views"])
     staged = marts.MartInputs(
         stores,
         views=views,
         facts=_staged(wh, marts.purchase_facts(views), "facts", run),
-        device=_staged(wh, base.device, "device", run),
-        geo=_staged(wh, base.geo, "geo", run),
+        device=wh.spark.read.parquet(paths["device"]),
+        geo=wh.spark.read.parquet(paths["geo"]),
     )
-    entries: dict[str, list[str]] = {}
-    for name in MART_NAMES:
-        if name == "rep3_top10_pages_buy_browser":
-            top = wh.spark.read.schema(MART_SCHEMAS["rep3_top10_pages_buy"]).parquet(*entries["rep3_top10_pages_buy"])
-            result = marts.top10_pages_browser_device(staged, top)
-        else:
-            result = marts.MART_BUILDERS[name](staged)
+
+    def write(name: str) -> str:
+        result = marts.MART_BUILDERS[name](staged)
         path = new_segment(f"{wh.root}/cdm/{name}", "refresh")
-        ordered = conform(result, MART_SCHEMAS[name]).orderBy(*MART_SORT_KEYS[name])
-        ordered.write.mode("errorifexists").parquet(path)
-        entries[name] = [path]
-    wh.cdm_manifest.commit(entries, version)
+        conform(result, MART_SCHEMAS[name]).orderBy(*MART_SORT_KEYS[name]).write.mode("errorifexists").parquet(path)
+        return path
+
+    written = _run_all({name: (lambda n=name: write(n)) for name in MART_NAMES})
+    wh.cdm_manifest.commit({name: [written[name]] for name in MART_NAMES}, version)
     return mart_row_counts(wh)
 
 
