@@ -1,4 +1,7 @@
-"""Edge cases of the reports: ties, label collisions, odd paths, rounding, empty input, repeats."""
+"""Edge cases of the reports: ties, label collisions, odd paths, rounding, empty input, repeats.
+
+The small clickstreams here are made up for the tests (see ``builders``).
+"""
 
 from __future__ import annotations
 

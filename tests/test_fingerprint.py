@@ -16,6 +16,7 @@ C = "00000000-0000-4000-9000-000000000001"
 
 
 def test_fingerprint_laws_on_made_up_rows(spark):
+    # Browser rows made up for the test; the first field only names the case.
     rows = [
         ("a", E, T1, "pageview", C, "Chrome", "agent", "en", T1),
         ("same values, later load", E, T1, "pageview", C, "Chrome", "agent", "en", T2),
