@@ -42,16 +42,8 @@ def page_views(stores: EventStores) -> DataFrame:
     """One row per view with its page and campaign values (after defaults)."""
     browser = stores.current("browser_events", ["event_id", "event_timestamp", "click_id", "browser_name"])
     location = stores.current("location_events", ["event_id", "page_url_path", "utm_source", "utm_campaign"])
-    return browser.join(location, "event_id").select(
-        "event_id",
-        "event_timestamp",
-        hour_bucket("event_timestamp").alias("dt_hour"),
-        "click_id",
-        "browser_name",
-        "page_url_path",
-        "utm_source",
-        "utm_campaign",
-    )
+    joined = browser.join(location, "event_id").withColumn("dt_hour", hour_bucket("event_timestamp"))
+    return joined.select(*VIEW_COLUMNS)
 
 
 def session_confirmations(views: DataFrame) -> DataFrame:

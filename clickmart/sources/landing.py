@@ -40,9 +40,6 @@ TABLE_SUFFIX = ".jsonl.zip"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 NUMBER_PATTERN = r"-?[0-9][0-9.eE+-]*"
 
-REASONS = ["not_json", "bad_uuid", "bad_time", "bad_type"]
-
-
 def archive_base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
