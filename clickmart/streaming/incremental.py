@@ -18,9 +18,9 @@ adding it twice (see :mod:`clickmart.sources.warehouse`).
   corrections move a count to its new hour or step and repeats never count
   twice.
 * **Hourly purchases** (:func:`maintain_products_per_hour`): a purchase depends
-  on its whole session (the number of confirmations), so the job recomputes
-  the purchase facts of the sessions a batch touches, before and after the
-  batch, and applies the difference.
+  on its whole session (the number of confirmations), so the job keeps product
+  views per session, hour and page and confirmations per session as additive
+  states, and turns a batch's changes of both into the change of the report.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.functions.columns import funnel_counts, product_label
-from clickmart.operators.attribution import page_views, purchase_facts
+from clickmart.functions.columns import CONFIRMATION_PATH, funnel_counts, is_product, product_label
+from clickmart.operators.attribution import page_views
 from clickmart.operators.latest import current_rows
 from clickmart.schemas import FUNNEL_STEPS, ZERO_UUID, store_columns, store_schema
 from clickmart.sources.tables import EventStores
-from clickmart.sources.warehouse import TableStore
+from clickmart.sources.warehouse import TableStore, read_segments
 
 COMPACT_AFTER_SEGMENTS = 32
 
@@ -228,25 +228,86 @@ def maintain_hourly_funnel(
 PRODUCTS_SCHEMA = "dt_hour timestamp, page_url_path string, purchase_cnt bigint"
 
 
+class SumState:
+    """Additive counts kept as per-batch delta segments.
+
+    The value of a key is the sum of its deltas; reading can first restrict the
+    deltas to some keys, so a batch only aggregates the keys it needs.
+    :meth:`compact` folds the segments into one every so often.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], measures: list[str]):
+        self.store = TableStore(spark, folder, schema)
+        self.keys, self.measures = keys, measures
+
+    def read(self, exclude: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        _, entries = self.store.state()
+        segments = [s for label in sorted(entries) if label != exclude for s in entries[label]]
+        deltas = read_segments(self.store.spark, segments, self.store.schema)
+        if only is not None:
+            deltas = deltas.join(only, only.columns, "left_semi")
+        summed = deltas.groupBy(*self.keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+        nonzero = F.lit(False)
+        for m in self.measures:
+            nonzero = nonzero | (F.col(m) != 0)
+        return summed.where(nonzero)
+
+    def append(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        path = self.store.append(delta, batch_label(batch_id))
+        return self.store.spark.read.schema(self.store.schema).parquet(path)
+
+    def compact(self) -> None:
+        if len(self.store.labels()) > COMPACT_AFTER_SEGMENTS:
+            version, _ = self.store.state()
+            path = self.store.write_segment(self.read(), "compacted")
+            self.store.publish({"compacted": [path]}, version)
+
+
+FACT_KEYS = ["click_id", "dt_hour", "page_url_path"]
+
+
+def _view_deltas(views: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
+    """Signed product-view counts per (session, hour, page) and confirmation counts per session."""
+    products = (
+        views.where(is_product("page_url_path"))
+        .groupBy(*FACT_KEYS)
+        .agg((F.count(F.lit(1)) * sign).alias("product_views"))
+    )
+    confirmations = (
+        views.where(F.col("page_url_path") == CONFIRMATION_PATH)
+        .groupBy("click_id")
+        .agg((F.count(F.lit(1)) * sign).alias("confirmations"))
+    )
+    return products, confirmations
+
+
 def maintain_products_per_hour(
     spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``<root>/report`` equal to purchases per hour and page over every row seen so far."""
+    """Keep ``<root>/report`` equal to purchases per hour and page over every row seen so far.
+
+    Besides the current browser and location rows, the job keeps two additive
+    states: product views per (session, hour, page) and confirmations per
+    session.  A purchase count is ``product views x confirmations`` of its
+    session, so for a batch that changes them by ``dn`` and ``dC`` the report
+    changes by ``dn x (C + dC)`` on the changed keys plus ``n x dC`` on every key
+    of a session whose confirmations changed.  Only those sessions' per-hour
+    facts are read - never their raw events - so a long-running session costs
+    a number of rows bounded by its hours and pages.
+    """
     log = EventState(spark, f"{root}/state")
+    facts = SumState(
+        spark,
+        f"{root}/facts",
+        "click_id string, dt_hour timestamp, page_url_path string, product_views bigint",
+        FACT_KEYS,
+        ["product_views"],
+    )
+    confirmations = SumState(
+        spark, f"{root}/confirmations", "click_id string, confirmations bigint", ["click_id"], ["confirmations"]
+    )
     report = TableStore(spark, f"{root}/report", PRODUCTS_SCHEMA)
 
-    def facts(stores: EventStores, sessions: DataFrame) -> DataFrame:
-        views = page_views(stores).join(sessions, "click_id", "left_semi")
-        return (
-            purchase_facts(views)
-            .groupBy("dt_hour", "page_url_path")
-            .agg(F.sum("weight").cast("bigint").alias("purchase_cnt"))
-        )
-
-    def sessions_of(stores: EventStores, touched: DataFrame) -> DataFrame:
-        browser = stores.current("browser_events", ["event_id", "click_id"])
-        return browser.join(touched, "event_id", "left_semi").select("click_id")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(report, batch_id):
             return
@@ -254,14 +315,48 @@ def maintain_products_per_hour(
         touched = _touched_events(batch)
         old_stores = log.stores(exclude=label)
         log.append(batch, batch_id)
-        new_stores = log.stores()
-        # A touched event's session is fixed by its browser row, before or after the batch.
-        sessions = sessions_of(old_stores, touched).unionByName(sessions_of(new_stores, touched)).distinct()
-        before = facts(old_stores, sessions)
-        after = facts(new_stores, sessions)
-        delta = _signed(before, -1, ["purchase_cnt"]).unionByName(after)
+        old_views = page_views(old_stores).join(touched, "event_id", "left_semi")
+        new_views = page_views(log.stores()).join(touched, "event_id", "left_semi")
+        old_products, old_confirmations = _view_deltas(old_views, -1)
+        new_products, new_confirmations = _view_deltas(new_views, 1)
+        d_products = facts.append(
+            old_products.unionByName(new_products)
+            .groupBy(*FACT_KEYS)
+            .agg(F.sum("product_views").cast("bigint").alias("product_views"))
+            .where(F.col("product_views") != 0),
+            batch_id,
+        )
+        d_confirmations = confirmations.append(
+            old_confirmations.unionByName(new_confirmations)
+            .groupBy("click_id")
+            .agg(F.sum("confirmations").cast("bigint").alias("confirmations"))
+            .where(F.col("confirmations") != 0),
+            batch_id,
+        )
+        sessions = d_products.select("click_id").unionByName(d_confirmations.select("click_id")).distinct()
+        before = confirmations.read(exclude=label, only=sessions).withColumnRenamed("confirmations", "c_old")
+        dc = d_confirmations.withColumnRenamed("confirmations", "dc")
+        changed_keys = (
+            d_products.join(before, "click_id", "left")
+            .join(dc, "click_id", "left")
+            .select(
+                "dt_hour",
+                "page_url_path",
+                (
+                    F.col("product_views") * (F.coalesce("c_old", F.lit(0)) + F.coalesce("dc", F.lit(0)))
+                ).alias("purchase_cnt"),
+            )
+        )
+        old_keys = (
+            facts.read(exclude=label, only=dc.select("click_id"))
+            .join(dc, "click_id")
+            .select("dt_hour", "page_url_path", (F.col("product_views") * F.col("dc")).alias("purchase_cnt"))
+        )
+        delta = changed_keys.unionByName(old_keys)
         _merge_counts(report, delta, ["dt_hour", "page_url_path"], ["purchase_cnt"], "purchase_cnt", batch_id)
         log.compact()
+        facts.compact()
+        confirmations.compact()
 
     return start(stream, handle, checkpoint, available_now)
 
