@@ -128,8 +128,11 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
             out = out | F.coalesce(c, F.lit(False))
         return out
 
+    # The JSON reader stops after the first object; text around it still makes
+    # the line something other than one JSON object.
+    one_object = F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$")
     reason = (
-        F.when(F.col("_m").isNull(), "not_json")
+        F.when(F.col("_m").isNull() | ~one_object, "not_json")
         .when(any_of(uuid_bad), "bad_uuid")
         .when(any_of(time_bad), "bad_time")
         .when(any_of(type_bad), "bad_type")

@@ -34,6 +34,9 @@ LINES = [
     ("in/loc/location_events.jsonl.zip", "l", 1, '{"event_id":"' + U1 + '","page_url_path":"/home",'),
     ("in/loc2/location_events.jsonl.zip", "l", 1, f'{{"event_id":"{U1}","page_url_path":"/x"}}'),
     ("in/b2/browser_events.jsonl.zip", "t", 1, f'{{"event_id":"{U1}","event_timestamp":"01/01/2024 10:00"}}'),
+    # text after the object, and a line with a carriage return before its end
+    ("in/b3/browser_events.jsonl.zip", "x", 1, f'{{"event_id":"{U1}"}} trailing'),
+    ("in/b4/browser_events.jsonl.zip", "crlf", 1, f'{{"event_id":"{U2}"}}\r'),
     # unknown tables and a file that is no zip
     ("in/other.jsonl.zip", "o", 1, "{}"),
     ("in/geo_events.zip", "o", 1, "{}"),
@@ -56,7 +59,7 @@ def test_routes(spark, lines):
 
 def test_typed_browser_rows(spark, lines):
     rows = sorted(landing.accepted_rows(lines, "browser_events").collect(), key=lambda r: r["event_id"])
-    assert [r["event_id"] for r in rows] == ["00000000-0000-0000-0000-000000000000", U1, UP.lower()]
+    assert [r["event_id"] for r in rows] == ["00000000-0000-0000-0000-000000000000", U2, U1, UP.lower()]
     by_id = {r["event_id"]: r for r in rows}
     utc = dt.timezone.utc
     assert by_id[U1]["event_timestamp"].astimezone(utc) == dt.datetime(2024, 1, 1, 10, 0, 0, tzinfo=utc)
@@ -77,6 +80,7 @@ def test_parse_errors_and_report(spark, lines):
         ("in/dev/device_events.jsonl.zip", "d2", 1): "bad_type",
         ("in/loc/location_events.jsonl.zip", "l", 1): "not_json",
         ("in/b2/browser_events.jsonl.zip", "t", 1): "bad_time",
+        ("in/b3/browser_events.jsonl.zip", "x", 1): "not_json",
     }
     report = {(r["archive_path"], r["member_name"]): r for r in landing.load_report(lines).collect()}
     assert report[("in/b/browser_events.jsonl.zip", "m1")]["lines"] == 3
