@@ -36,6 +36,7 @@ REPORT_SCHEMA = (
     "archive_path string, member_name string, target_table string, lines bigint, bad_lines bigint, status string"
 )
 QUARANTINE_SCHEMA = "archive_path string, member_name string, line_no bigint, target_table string, reason string"
+LINE_SCHEMA = "archive_path string, member_name string, line_no bigint, line string"
 
 
 def snapshot_load_time(lines: DataFrame) -> _dt.datetime:
@@ -73,10 +74,11 @@ class Warehouse:
         return EventStores(*(self.store(t).read() for t in EVENT_TABLES))
 
     def raw(self, entry: str) -> DataFrame:
-        """A table of the published RAW snapshot: an event table, ``load_report`` or ``quarantine``."""
+        """A table of the published RAW snapshot: an event table, ``load_report``, ``quarantine`` or ``rejected_lines``."""
         found = self.raw_manifest.latest()
         segments = [] if found is None else found[1].get(entry, [])
-        schema = {"load_report": REPORT_SCHEMA, "quarantine": QUARANTINE_SCHEMA}.get(entry) or raw_schema(entry)
+        schemas = {"load_report": REPORT_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "rejected_lines": LINE_SCHEMA}
+        schema = schemas.get(entry) or raw_schema(entry)
         return read_segments(self.spark, segments, schema)
 
     def register_views(self) -> list[str]:
@@ -143,6 +145,12 @@ def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     quarantine = wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
     rejected = quarantine.select("archive_path", "member_name").distinct()
 
+    # Every line of a rejected member, kept with the snapshot so it can be loaded once fixed.
+    rejected_path = new_segment(f"{folder}/rejected_lines", "snapshot")
+    rejected_lines = lines.join(rejected, ["archive_path", "member_name"], "left_semi")
+    conform(rejected_lines, LINE_SCHEMA).write.mode("errorifexists").parquet(rejected_path)
+    entries["rejected_lines"] = [rejected_path]
+
     report_path = new_segment(f"{folder}/load_report", "snapshot")
     report = landing.load_report(lines, errors=quarantine)
     conform(report, REPORT_SCHEMA).write.mode("errorifexists").parquet(report_path)

@@ -3,7 +3,8 @@
 Lines arrive as Parquet files of ``archive_path, member_name, line_no, line``;
 each member arrives complete within one file.  Every micro-batch is typed with
 :mod:`clickmart.sources.landing`: accepted rows are appended to the RAW tables,
-bad lines to the quarantine and the per-member verdicts to the load report.
+bad lines to the quarantine, all lines of rejected members to
+``rejected_lines`` and the per-member verdicts to the load report.
 All of them are segments labelled by the batch id, so a batch replayed after a
 restart replaces its own output; the checkpoint keeps which files were read.
 """
@@ -44,6 +45,8 @@ class StreamedRaw:
         self.tables = {t: TableStore(spark, f"{root}/{t}", raw_schema(t)) for t in EVENT_TABLES}
         self.quarantine = TableStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
         self.report = TableStore(spark, f"{root}/load_report", REPORT_SCHEMA)
+        # Every line of every rejected member, kept so the member can be loaded again once fixed.
+        self.rejected_lines = TableStore(spark, f"{root}/rejected_lines", LINE_SCHEMA)
 
     def summary(self) -> DataFrame:
         """Per RAW table: accepted rows and members rejected for a bad line."""
@@ -92,6 +95,7 @@ def ingest_landing(stream: DataFrame, raw: StreamedRaw, checkpoint: str, availab
             errors = raw.spark.read.schema(QUARANTINE_SCHEMA).parquet(errors_path)
             raw.report.append(landing.load_report(batch, errors=errors), label)
             rejected = errors.select("archive_path", "member_name").distinct()
+            raw.rejected_lines.append(batch.join(rejected, ["archive_path", "member_name"], "left_semi"), label)
             for t in EVENT_TABLES:
                 raw.tables[t].append(landing.accepted_of(typed[t], t, rejected), label)
         finally:

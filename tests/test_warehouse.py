@@ -145,3 +145,12 @@ def test_published_tables_are_queryable_by_name(spark, small_folder, scratch):
     hourly = spark.sql("SELECT sum(product_page) FROM cdm_rep1_events_per_hour").first()[0]
     assert hourly == wh.mart("rep1_events_per_hour").agg(F.sum("product_page")).first()[0]
     assert spark.sql("SELECT count(*) FROM raw_geo_events").first()[0] == wh.raw("geo_events").count()
+
+
+def test_rejected_members_are_kept_whole(spark, small_folder, scratch):
+    wh = _warehouse(spark, scratch)
+    lines = read_table(spark, small_folder, "landing_lines")
+    pipeline.load_snapshot(wh, lines)
+    rejected = wh.raw("load_report").where(F.col("status") == "rejected_bad_line").select("archive_path", "member_name")
+    expected = lines.join(rejected, ["archive_path", "member_name"], "left_semi")
+    assert rows_of(wh.raw("rejected_lines")) == rows_of(expected)
