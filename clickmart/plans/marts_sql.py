@@ -20,13 +20,13 @@ _SQL_DEFAULTS = {
 }
 
 
-def _current_cte(table: str, alias: str) -> str:
+def _current_cte(table: str, alias: str, source: str | None = None) -> str:
     cols = COLUMNS[table]
     key = KEYS[table]
     filled = ", ".join(f"coalesce({n}, {_SQL_DEFAULTS[k]}) AS {n}" for n, k in cols)
     order = ", ".join(["insert_time DESC"] + [f"{n} DESC" for n, _ in cols if n != key])
     return (
-        f"{alias}_filled AS (SELECT {filled}, insert_time FROM {table}),\n"
+        f"{alias}_filled AS (SELECT {filled}, insert_time FROM {source or table}),\n"
         f"{alias} AS (SELECT * FROM {alias}_filled "
         f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
     )

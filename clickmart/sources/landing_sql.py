@@ -7,7 +7,8 @@ report with DuckDB's own JSON functions, as an independent check of
 
 from __future__ import annotations
 
-from clickmart.schemas import COLUMNS, EVENT_TABLES
+from clickmart.plans.marts_sql import _current_cte
+from clickmart.schemas import COLUMNS, EVENT_TABLES, KEYS
 
 _UUID = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -73,3 +74,112 @@ SELECT m.archive_path, m.member_name, m.target_table, m.lines, coalesce(b.bad_li
   CASE WHEN m.target_table IS NULL THEN 'rejected_unknown_table'
        WHEN coalesce(b.bad_lines, 0) > 0 THEN 'rejected_bad_line' ELSE 'loaded' END AS status
 FROM members m LEFT JOIN bad b USING (archive_path, member_name)"""
+
+
+def _typed_value(name: str, kind: str) -> str:
+    value = f"line ->> '$.{name}'"
+    if kind == "uuid":
+        return f"coalesce(lower({value}), '00000000-0000-0000-0000-000000000000') AS {name}"
+    if kind == "time":
+        parsed = f"CAST(try_strptime(replace(left({value}, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)"
+        return f"coalesce(timezone('UTC', {parsed}), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS {name}"
+    if kind == "bool":
+        return f"coalesce(CAST(json_extract(line, '$.{name}') AS BOOLEAN), false) AS {name}"
+    return f"coalesce({value}, '') AS {name}"
+
+
+_ACCEPTED_LINES = f"""WITH {_ROUTED},
+{_CHECKED},
+rejected AS (SELECT DISTINCT archive_path, member_name FROM checked WHERE reason IS NOT NULL),
+accepted AS (
+  SELECT r.* FROM routed r
+  WHERE r.target_table IS NOT NULL AND NOT regexp_matches(r.line, '^\\s*$')
+    AND NOT EXISTS (SELECT 1 FROM rejected x WHERE x.archive_path = r.archive_path AND x.member_name = r.member_name))
+"""
+
+
+def accepted_rows_sql(table: str) -> str:
+    """Typed RAW rows of ``table`` from the accepted lines of the landing snapshot."""
+    cols = ", ".join(_typed_value(n, k) for n, k in COLUMNS[table])
+    return _ACCEPTED_LINES + f"SELECT {cols} FROM accepted WHERE target_table = '{table}'"
+
+
+LOAD_BROWSER_EVENTS_SQL = accepted_rows_sql("browser_events")
+LOAD_LOCATION_EVENTS_SQL = accepted_rows_sql("location_events")
+LOAD_DEVICE_EVENTS_SQL = accepted_rows_sql("device_events")
+LOAD_GEO_EVENTS_SQL = accepted_rows_sql("geo_events")
+
+_PER_TABLE = "tables AS (SELECT unnest([" + _TABLES + "]) AS table_name)"
+
+# Rows each store is created with, and accepted rows per table of the ingest stream.
+BOOTSTRAP_ROWS_SQL = (
+    _ACCEPTED_LINES
+    + f""", {_PER_TABLE}
+SELECT t.table_name, count(a.line) AS rows FROM tables t LEFT JOIN accepted a ON a.target_table = t.table_name
+GROUP BY t.table_name"""
+)
+
+INGEST_SUMMARY_SQL = (
+    _ACCEPTED_LINES
+    + f""", {_PER_TABLE},
+rejected_members AS (SELECT DISTINCT c.archive_path, c.member_name, c.target_table FROM checked c WHERE c.reason IS NOT NULL)
+SELECT t.table_name AS target_table,
+  (SELECT count(*) FROM accepted a WHERE a.target_table = t.table_name) AS rows,
+  (SELECT count(*) FROM rejected_members m WHERE m.target_table = t.table_name) AS rejected_members
+FROM tables t"""
+)
+
+
+# Load time of the snapshot: 07:00 UTC on the latest date named in its archive paths.
+_LOAD_TIME = (
+    "(SELECT timezone('UTC', CAST(CAST(max(regexp_extract(archive_path, '(\\d{4}-\\d{2}-\\d{2})', 1)) AS DATE) "
+    "AS TIMESTAMP) + INTERVAL 7 HOUR) FROM landing_lines)"
+)
+
+
+def _stamped(table: str) -> str:
+    cols = ", ".join(_typed_value(n, k) for n, k in COLUMNS[table])
+    return f"SELECT {cols}, {_LOAD_TIME} AS insert_time FROM accepted WHERE target_table = '{table}'"
+
+
+def promoted_current_sql(table: str) -> str:
+    """Current rows of a store after the snapshot's rows, stamped with its load time, are appended."""
+    names = ", ".join([n for n, _ in COLUMNS[table]] + ["insert_time"])
+    return (
+        _ACCEPTED_LINES
+        + f""", combined AS (SELECT {names} FROM {table} UNION ALL {_stamped(table)}),
+{_current_cte(table, "cur", source="combined")}
+SELECT * FROM cur"""
+    )
+
+
+PROMOTE_BROWSER_EVENTS_SQL = promoted_current_sql("browser_events")
+PROMOTE_LOCATION_EVENTS_SQL = promoted_current_sql("location_events")
+PROMOTE_DEVICE_EVENTS_SQL = promoted_current_sql("device_events")
+PROMOTE_GEO_EVENTS_SQL = promoted_current_sql("geo_events")
+
+# Rows of each compacted store: its distinct keys after defaults.
+COMPACTED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(DISTINCT coalesce({KEYS[t]}, '00000000-0000-0000-0000-000000000000')) AS rows "
+    f"FROM {t}"
+    for t in EVENT_TABLES
+)
+
+# Rows appended by the promotion stream and distinct keys of the stores afterwards.
+STREAM_PROMOTION_SQL = (
+    _ACCEPTED_LINES
+    + ",\n"
+    + ",\n".join(
+        f"""keys_{t} AS (
+  SELECT coalesce({KEYS[t]}, '00000000-0000-0000-0000-000000000000') AS k FROM {t}
+  UNION SELECT coalesce(lower(line ->> '$.{KEYS[t]}'), '00000000-0000-0000-0000-000000000000')
+  FROM accepted WHERE target_table = '{t}')"""
+        for t in EVENT_TABLES
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM accepted WHERE target_table = '{t}') AS appended_rows, "
+        f"(SELECT count(*) FROM keys_{t}) AS current_rows"
+        for t in EVENT_TABLES
+    )
+)

@@ -52,6 +52,16 @@ CASES = [
     (q.archive_routes, landing_sql.ARCHIVE_ROUTES_SQL),
     (q.landing_parse_errors, landing_sql.PARSE_ERRORS_SQL),
     (q.landing_load_report, landing_sql.LOAD_REPORT_SQL),
+    (q.landing_load_browser_events, landing_sql.LOAD_BROWSER_EVENTS_SQL),
+    (q.landing_load_location_events, landing_sql.LOAD_LOCATION_EVENTS_SQL),
+    (q.landing_load_device_events, landing_sql.LOAD_DEVICE_EVENTS_SQL),
+    (q.landing_load_geo_events, landing_sql.LOAD_GEO_EVENTS_SQL),
+    (q.promote_browser_events, landing_sql.PROMOTE_BROWSER_EVENTS_SQL),
+    (q.promote_device_events, landing_sql.PROMOTE_DEVICE_EVENTS_SQL),
+    (q.bootstrap_stores, landing_sql.BOOTSTRAP_ROWS_SQL),
+    (q.compact_stores, landing_sql.COMPACTED_ROWS_SQL),
+    (q.stream_landing_ingest, landing_sql.INGEST_SUMMARY_SQL),
+    (q.stream_promote_landing, landing_sql.STREAM_PROMOTION_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
 ]
