@@ -125,3 +125,20 @@ BUYER_PROFILE_SQL = (
 FROM purchases p JOIN de ON de.click_id = p.click_id JOIN ge ON ge.click_id = p.click_id
 GROUP BY ge.geo_region_name, de.device_type, de.os_name, de.os, p.page_url_path"""
 )
+
+MART_SQL = {
+    "rep1_events_per_hour": EVENTS_PER_HOUR_SQL,
+    "rep2_products_per_hour": PRODUCTS_PER_HOUR_SQL,
+    "rep3_top10_pages_buy": TOP10_PAGES_SQL,
+    "rep4_buys_source": BUYS_BY_SOURCE_SQL,
+    "rep5_users_segment": USERS_SEGMENT_SQL,
+    "rep6_1_events_per_our_browsers": EVENTS_PER_HOUR_BROWSER_DEVICE_SQL,
+    "rep2_products_per_hour_browsers": PRODUCTS_PER_HOUR_BROWSER_DEVICE_SQL,
+    "rep3_top10_pages_buy_browser": TOP10_PAGES_BROWSER_DEVICE_SQL,
+    "rep6_4_profile": BUYER_PROFILE_SQL,
+}
+
+# Rows of each published reporting table after a refresh.
+MART_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in MART_SQL.items()
+)

@@ -7,7 +7,7 @@ report with DuckDB's own JSON functions, as an independent check of
 
 from __future__ import annotations
 
-from clickmart.plans.marts_sql import _current_cte
+from clickmart.plans.marts_sql import MART_SQL, _current_cte
 from clickmart.schemas import COLUMNS, EVENT_TABLES, KEYS
 
 _UUID = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
@@ -183,3 +183,23 @@ STREAM_PROMOTION_SQL = (
         for t in EVENT_TABLES
     )
 )
+
+
+def _over_promoted_stores(sql: str) -> str:
+    """``sql`` (a statement over the four stores) run over the stores after the snapshot's promotion."""
+    combined = ",\n".join(
+        f"combined_{t} AS (SELECT {', '.join([n for n, _ in COLUMNS[t]] + ['insert_time'])} FROM {t} "
+        f"UNION ALL {_stamped(t)})"
+        for t in EVENT_TABLES
+    )
+    body = sql[len("WITH "):]
+    for t in EVENT_TABLES:
+        body = body.replace(f"insert_time FROM {t})", f"insert_time FROM combined_{t})")
+    return _ACCEPTED_LINES.rstrip() + ",\n" + combined + ",\n" + body
+
+
+# Rows of each reporting table after loading, promoting and refreshing the snapshot.
+LANDING_TO_MARTS_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, (SELECT count(*) FROM ({_over_promoted_stores(sql)})) AS rows"
+    for name, sql in MART_SQL.items()
+)

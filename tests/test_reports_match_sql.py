@@ -62,6 +62,8 @@ CASES = [
     (q.compact_stores, landing_sql.COMPACTED_ROWS_SQL),
     (q.stream_landing_ingest, landing_sql.INGEST_SUMMARY_SQL),
     (q.stream_promote_landing, landing_sql.STREAM_PROMOTION_SQL),
+    (q.refresh_all_marts, marts_sql.MART_ROWS_SQL),
+    (q.landing_to_marts, landing_sql.LANDING_TO_MARTS_ROWS_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
 ]
