@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart import queries as q
-from clickmart.plans import analytics_sql, marts_sql, quality_sql
+from clickmart.plans import analytics_sql, journeys_sql, marts_sql, quality_sql
 from clickmart.sources import landing_sql
 from helpers import duckdb_rows, rows_of
 from conftest import table_folder
@@ -64,6 +64,7 @@ CASES = [
     (q.stream_promote_landing, landing_sql.STREAM_PROMOTION_SQL),
     (q.refresh_all_marts, marts_sql.MART_ROWS_SQL),
     (q.landing_to_marts, landing_sql.LANDING_TO_MARTS_ROWS_SQL),
+    (q.visitor_identity_components, journeys_sql.VISITOR_IDENTITY_COMPONENTS_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
 ]
