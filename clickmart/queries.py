@@ -29,18 +29,22 @@ def _inputs(spark: SparkSession, folder: str) -> marts.MartInputs:
 
 
 def current_browser_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row of every event_id in browser_events."""
     return EventStores.from_folder(spark, folder).current("browser_events")
 
 
 def current_location_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row of every event_id in location_events."""
     return EventStores.from_folder(spark, folder).current("location_events")
 
 
 def current_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row of every click_id in device_events."""
     return EventStores.from_folder(spark, folder).current("device_events")
 
 
 def current_geo_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row of every click_id in geo_events."""
     return EventStores.from_folder(spark, folder).current("geo_events")
 
 
@@ -48,14 +52,17 @@ def current_geo_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current event with its page and campaign values."""
     return _inputs(spark, folder).views
 
 
 def session_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed sessions and their number of confirmation views."""
     return attribution.session_confirmations(_inputs(spark, folder).views)
 
 
 def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Product views of confirmed sessions, weighted by the session's confirmations."""
     return attribution.purchase_attribution(_inputs(spark, folder).views)
 
 
@@ -63,38 +70,47 @@ def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Views at each funnel step per hour (rep1_events_per_hour)."""
     return marts.events_per_hour(_inputs(spark, folder))
 
 
 def products_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per hour of the product view and page (rep2_products_per_hour)."""
     return marts.products_per_hour(_inputs(spark, folder))
 
 
 def top10_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product pages with most purchases (rep3_top10_pages_buy)."""
     return marts.top10_pages(_inputs(spark, folder))
 
 
 def buys_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases by the product view's source and campaign (rep4_buys_source)."""
     return marts.buys_by_source(_inputs(spark, folder))
 
 
 def users_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all visitors reached through each source (rep5_users_segment)."""
     return marts.users_segment(_inputs(spark, folder))
 
 
 def events_per_hour_browser_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per hour, browser and device type (rep6_1_events_per_our_browsers)."""
     return marts.events_per_hour_browser_device(_inputs(spark, folder))
 
 
 def products_per_hour_browser_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per hour and page by browser and device type (rep2_products_per_hour_browsers)."""
     return marts.products_per_hour_browser_device(_inputs(spark, folder))
 
 
 def top10_pages_browser_device(spark: SparkSession, folder: str) -> DataFrame:
+    """The global top ten pages split by browser and device type (rep3_top10_pages_buy_browser)."""
     return marts.top10_pages_browser_device(_inputs(spark, folder))
 
 
 def buyer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases by region, device type, operating system and page (rep6_4_profile)."""
     return marts.buyer_profile(_inputs(spark, folder))
 
 
@@ -102,50 +118,62 @@ def buyer_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every view with its funnel step."""
     return analytics.page_stage_events(_inputs(spark, folder))
 
 
 def product_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Product page paths, their report labels and view counts."""
     return analytics.product_labels(_inputs(spark, folder))
 
 
 def funnel_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly funnel with the page path as a further key."""
     return analytics.funnel_by_page(_inputs(spark, folder))
 
 
 def lead_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly browser/device funnel with confirmations per product view."""
     return analytics.lead_ratio(_inputs(spark, folder))
 
 
 def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel with sessions and confirmed sessions."""
     return analytics.daily_funnel(_inputs(spark, folder))
 
 
 def purchases_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, distinct products and sessions of every buying visitor."""
     return analytics.purchases_per_visitor(_inputs(spark, folder))
 
 
 def top_products_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product pages with most purchases on each day."""
     return analytics.top_products_per_day(_inputs(spark, folder))
 
 
 def hourly_active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, sessions and visitors per hour."""
     return analytics.hourly_active_visitors(_inputs(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per session."""
     return analytics.session_summary(_inputs(spark, folder))
 
 
 def source_campaign_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per source and campaign and the share that confirmed."""
     return analytics.source_campaign_conversion(_inputs(spark, folder))
 
 
 def unique_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One purchase per visitor and product page, with its first view."""
     return analytics.unique_purchases(_inputs(spark, folder))
 
 
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the reports drop for a missing partner record, per check."""
     return analytics.orphan_events(_inputs(spark, folder))
 
 
@@ -153,26 +181,32 @@ def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """A 64-bit fingerprint of every stored browser row."""
     return quality.row_fingerprint(EventStores.from_folder(spark, folder).browser)
 
 
 def validity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of each session's device record."""
     return quality.validity_history(EventStores.from_folder(spark, folder).device)
 
 
 def key_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location column, events whose value changed after their first load."""
     return quality.key_change_audit(EventStores.from_folder(spark, folder).location)
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: rows, first arrivals and late first arrivals."""
     return quality.late_arrivals_report(EventStores.from_folder(spark, folder).browser)
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows and keys in each store."""
     return quality.duplicate_rows_report(EventStores.from_folder(spark, folder))
 
 
 def column_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and empty counts for every column of the stores."""
     return quality.column_quality_summary(EventStores.from_folder(spark, folder))
 
 
@@ -192,6 +226,7 @@ def _new_warehouse(spark: SparkSession, purpose: str) -> pipeline.Warehouse:
 
 
 def archive_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The RAW table each landing archive feeds, from its file name."""
     return landing.archive_routes(_landing_lines(spark, folder))
 
 
@@ -202,26 +237,32 @@ def _loaded(spark: SparkSession, folder: str, entry: str) -> DataFrame:
 
 
 def landing_load_browser_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its RAW browser_events rows."""
     return _loaded(spark, folder, "browser_events")
 
 
 def landing_load_location_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its RAW location_events rows."""
     return _loaded(spark, folder, "location_events")
 
 
 def landing_load_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its RAW device_events rows."""
     return _loaded(spark, folder, "device_events")
 
 
 def landing_load_geo_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its RAW geo_events rows."""
     return _loaded(spark, folder, "geo_events")
 
 
 def landing_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its per-member load report."""
     return _loaded(spark, folder, "load_report")
 
 
 def landing_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing snapshot and return its quarantined bad lines."""
     return _loaded(spark, folder, "quarantine")
 
 
@@ -235,40 +276,48 @@ def _promoted(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def promote_browser_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote the snapshot into the browser_events store; return its current rows."""
     return _promoted(spark, folder, "browser_events")
 
 
 def promote_location_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote the snapshot into the location_events store; return its current rows."""
     return _promoted(spark, folder, "location_events")
 
 
 def promote_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote the snapshot into the device_events store; return its current rows."""
     return _promoted(spark, folder, "device_events")
 
 
 def promote_geo_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote the snapshot into the geo_events store; return its current rows."""
     return _promoted(spark, folder, "geo_events")
 
 
 def bootstrap_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the four stores from the landing snapshot; return rows written."""
     wh = _new_warehouse(spark, "bootstrap")
     lines = _landing_lines(spark, folder)
     return pipeline.bootstrap(wh, lines, pipeline.snapshot_load_time(lines))
 
 
 def compact_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stores to their current rows; return rows kept."""
     wh = _new_warehouse(spark, "compact")
     wh.attach_stores(folder)
     return pipeline.compact(wh)
 
 
 def refresh_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute and publish the nine reporting tables; return their row counts."""
     wh = _new_warehouse(spark, "refresh")
     wh.attach_stores(folder)
     return pipeline.refresh_marts(wh, wh.stores())
 
 
 def landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, promote and refresh end to end; return the reporting tables' row counts."""
     wh = _new_warehouse(spark, "end-to-end")
     wh.attach_stores(folder)
     return pipeline.run_snapshot(wh, _landing_lines(spark, folder))
@@ -286,6 +335,7 @@ def _table_files(folder: str, table: str) -> str:
 
 
 def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the hourly funnel from streamed browser and location rows."""
     root = scratch_root(spark, "stream-funnel")
     stream = incremental.tagged_union(
         incremental.table_stream(spark, _table_files(folder, "browser_events"), "browser_events"),
@@ -296,6 +346,7 @@ def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_products_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain hourly purchases from streamed browser and location rows."""
     root = scratch_root(spark, "stream-products")
     stream = incremental.tagged_union(
         incremental.table_stream(spark, _table_files(folder, "browser_events"), "browser_events"),
@@ -306,6 +357,7 @@ def stream_products_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert streamed location rows into a current-state table."""
     root = scratch_root(spark, "stream-location")
     state = TableStore(spark, f"{root}/state", store_schema("location_events"))
     stream = incremental.table_stream(spark, _table_files(folder, "location_events"), "location_events")
@@ -314,6 +366,7 @@ def stream_latest_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest streamed landing lines; return accepted rows and rejected members per table."""
     root = scratch_root(spark, "stream-landing")
     raw = landing_stream.StreamedRaw(spark, root)
     stream = landing_stream.lines_stream(spark, _table_files(folder, "landing_lines"))
@@ -322,6 +375,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_promote_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Promote streamed landing lines into the stores; return appended rows and current keys."""
     wh = _new_warehouse(spark, "stream-promote")
     wh.attach_stores(folder)
     stores = {t: wh.store(t) for t in EVENT_TABLES}
@@ -334,26 +388,32 @@ def stream_promote_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_visitors_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per source and overall."""
     return approximate.visitors_per_source(_inputs(spark, folder))
 
 
 def approx_hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors and sessions per hour."""
     return approximate.hourly_visitors(_inputs(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pages holding at least 1 % of all purchases."""
     return approximate.top_products(_inputs(spark, folder))
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of views per session and session duration."""
     return approximate.session_length_quantiles(_inputs(spark, folder))
 
 
 def visitor_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of visitor ids and cookie ids seen together."""
     return journeys.visitor_identity_components(_inputs(spark, folder), scratch_root(spark, "identity"))
 
 
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of pages over session page transitions."""
     return journeys.page_transition_rank(_inputs(spark, folder), scratch_root(spark, "pagerank"))
 
 
@@ -361,20 +421,25 @@ def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def automated_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Automation score and flag of every session."""
     return behaviour.automated_sessions(_inputs(spark, folder))
 
 
 def hourly_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose views or purchases depart from the weekly pattern."""
     return behaviour.hourly_traffic_anomalies(_inputs(spark, folder))
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's modelled chance to reach a confirmation."""
     return behaviour.purchase_propensity(_inputs(spark, folder))
 
 
 def funnel_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly funnel by browser family and phone or other device."""
     return analytics.funnel_by_browser_family(_inputs(spark, folder))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """Cart sessions per day and device type that never confirmed."""
     return analytics.cart_abandonment(_inputs(spark, folder))
