@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickmart.llm.bpe import encode_and_decode, tokenizer_file
+from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
 from clickmart.llm.near_duplicates import near_duplicate_groups
+from clickmart.llm.packing import pack_documents
 from clickmart.llm.repeated_passages import remove_repeated_passages
 from clickmart.sources.tables import read_table
 
@@ -23,3 +27,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text, one kept from each."""
     return exact_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 1024."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that point nearly the same way, one kept from each."""
+    return embedding_duplicate_groups(read_table(spark, folder, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    coded = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
