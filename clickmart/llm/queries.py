@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from clickmart.llm.bpe import encode_and_decode, tokenizer_file
 from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
+from clickmart.llm.language_id import identify_languages
 from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.repeated_passages import remove_repeated_passages
 from clickmart.sources.tables import read_table
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return identify_languages(read_table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 50 or more words that earlier documents have."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
