@@ -12,6 +12,7 @@ from clickmart.llm.language_id import identify_languages
 from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.repeated_passages import remove_repeated_passages
+from clickmart.llm.toxicity import rate_toxicity
 from clickmart.sources.tables import read_table
 
 
@@ -54,3 +55,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    return rate_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
