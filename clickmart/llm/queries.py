@@ -9,8 +9,10 @@ from clickmart.llm.bpe import encode_and_decode, tokenizer_file
 from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
 from clickmart.llm.language_id import identify_languages
+from clickmart.llm.licences import scan_licences
 from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
+from clickmart.llm.private_data import replace_private_data
 from clickmart.llm.repeated_passages import remove_repeated_passages
 from clickmart.llm.toxicity import rate_toxicity
 from clickmart.sources.tables import read_table
@@ -20,6 +22,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return identify_languages(read_table(spark, folder, "documents"))
 
+#: Session setting that holds the secret key of the surrogates.
+SURROGATE_KEY = "spark.clickmart.surrogateKey"
+
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 50 or more words that earlier documents have."""
@@ -60,3 +65,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     return rate_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return replace_private_data(documents, spark.conf.get(SURROGATE_KEY, "clickmart"))
+
+
+def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence text inside a document, with how much of it is there and where."""
+    return scan_licences(read_table(spark, folder, "documents"))

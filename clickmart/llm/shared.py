@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 BITMAP_WORDS = 1 << 18
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``ids`` (same column name), without shuffling the others.
+def _with_mark(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Adds ``_marked``: false where ``key`` is surely not in ``ids``.
 
-    A bitmap of hashed ids, of at most ``BITMAP_WORDS`` longs whatever the size
-    of ``ids``, is broadcast and drops nearly all other rows where they are
-    read; an ordinary semi join then decides exactly.
+    The ids are hashed into a bitmap of at most ``BITMAP_WORDS`` longs, whatever
+    their number, which is broadcast.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS * 64))
     word, bit = F.floor(slot / 64), (slot % 64).cast("int")
@@ -25,10 +24,21 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
         .groupBy("_word")
         .agg(F.bit_or("_bit").alias("_bits"))
     )
-    near = rows.join(F.broadcast(bitmap), word == F.col("_word")).where(
-        F.call_function("shiftright", F.col("_bits"), bit).bitwiseAND(F.lit(1)) == 1
-    )
-    return near.drop("_word", "_bits").join(ids.select(key).distinct(), key, "left_semi")
+    marked = F.call_function("shiftright", F.coalesce("_bits", F.lit(0).cast("long")), bit).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(bitmap), word == F.col("_word"), "left").withColumn("_marked", marked).drop("_word", "_bits")
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``ids`` (same column name), with hardly any other row shuffled."""
+    near = _with_mark(rows, ids, key).where("_marked").drop("_marked")
+    return near.join(ids.select(key).distinct(), key, "left_semi")
+
+
+def rows_without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or not in ``ids``, with hardly any of them shuffled."""
+    marked = _with_mark(rows, ids, key)
+    near = marked.where("_marked").join(ids.select(key).distinct(), key, "left_anti")
+    return marked.where("not _marked").unionByName(near).drop("_marked")
 
 
 def split_hot_groups(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
