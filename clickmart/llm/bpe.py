@@ -18,11 +18,13 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import models
@@ -31,6 +33,8 @@ LONG_WORD = 512
 LEAF = 256
 KEPT_WORDS = 300_000
 ROWS_OUT = 200
+#: White space that the faster encoder's pattern would have to track back over.
+LONG_SPACE = re.compile(r"\s{5000}")
 
 #: The split pattern that byte-level tokenizer files leave to the library.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -72,7 +76,7 @@ class _Kept(dict):
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, word: str) -> bytes | None:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         ids = self.encode(word)
@@ -109,10 +113,16 @@ class Bpe:
         if not kinds <= {"NFC", "Replace", "Lowercase"}:
             raise ValueError(f"unknown normalizer steps: {sorted(kinds)}")
         self.compose, self.lower = "NFC" in kinds, "Lowercase" in kinds
-        self.white = {c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE_SPACE}]", c)}
-        self.keeps_space = bool(self.split(" "))
         self.words = _Kept(self._encode_word)
-        self.spaced = _Kept(self._encode_spaced)
+        # Where words hold no white space, texts can be cut at spaces without the pattern.
+        self.spaced = None if self.split(" ") else _Kept(self._encode_split)
+        self.ranked = self._ranked_encoder(model["vocab"], own) if not (suffix or normalizer) else None
+
+    def _ranked_encoder(self, vocabulary: dict[str, int], pattern: str) -> tiktoken.Encoding:
+        """A faster encoder for plain byte-level files, whose ids follow the order of their merges."""
+        values = {c: b for b, c in enumerate(byte_characters())}
+        ranks = {bytes(map(values.__getitem__, token)): i for token, i in vocabulary.items() if token not in self.added}
+        return tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.added)
 
     def _encode_word(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(self.bytes_to_text)
@@ -120,19 +130,11 @@ class Bpe:
             ids = [token.id for token in self.final.tokenize(symbols)]
         else:
             ids = self.encode_by_tree(symbols)
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, dtype="<u4").tobytes()
 
     def _encode_split(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split(text)))
 
-    def _encode_spaced(self, part: str) -> bytes | None:
-        """Ids of what stands between two spaces; None if white space beside them may belong to one word."""
-        if not self.keeps_space:
-            return self._encode_split(part)
-        if not part or part[0] in self.white or part[-1] in self.white:
-            return None
-        return self._encode_split(" " + part)
-
     def encode_by_tree(self, symbols: str, leaf: int = LEAF) -> list[int]:
         """Ids of one long word (in byte characters), joined from the ids of its leaves."""
         bounds = [*range(0, len(symbols), leaf), len(symbols)]
@@ -168,17 +170,14 @@ class Bpe:
         if self.lower:
             # Each character is lowered by itself: a final sigma has no form of its own here.
             text = text.replace("Σ", "σ").lower()
-        # A single space always starts a new word, so most texts can be cut there without the pattern.
-        parts = text.split(" ")
-        if not self.keeps_space:
-            return b"".join(map(self.spaced.__getitem__, parts))
-        ids = None if parts[0][-1:] in self.white else [self.spaced[part] for part in parts[1:]]
-        if ids is None or None in ids:
+        if self.spaced is None:
             return self._encode_split(text)
-        return self._encode_split(parts[0]) + b"".join(ids)
+        return b"".join(map(self.spaced.__getitem__, text.split(" ")))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        if self.ranked and not LONG_SPACE.search(text):
+            return self.ranked.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         if not any(token in text for token in self.added):
             return self._encode_plain(text)
         found, at = [], 0
