@@ -8,9 +8,9 @@
    with the smallest id of each of its bands, which joins large groups of copies
    by a number of comparisons proportional to their size.  Then only the pairs
    that share a band and still lie in different components remain; tasks
-   estimate their similarity from the packed bits and pass on those that come
-   near the threshold.
-4. Every candidate link is confirmed on the two full shingle sets.
+   estimate their similarity from the packed bits and go on with those that come
+   near the threshold.  No list of all pairs of a group is ever written.
+4. Every link is confirmed on the two full shingle sets.
 
 Two texts at the threshold share no band with a probability of about
 (1 - 0.75 ** 4) ** 32, or five in a million.
@@ -37,7 +37,7 @@ BAND_ROWS = 4
 BITS = 4
 #: Six standard errors of an estimate from ``N_HASHES`` minima at the threshold.
 SLACK = 0.23
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 1000
 
 _SEEDS = np.random.default_rng(71)
 _FACTORS = _SEEDS.integers(0, 2**31, (N_HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -115,27 +115,52 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one block that lie in different components and look similar by their packed bits."""
+def _similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Whether each of ``others`` reaches the threshold with ``one`` (full sorted sets)."""
+    values = np.concatenate(others)
+    place = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    sizes = np.array([len(x) for x in others])
+    common = np.add.reduceat((one[place] == values).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= round(100 * SIMILARITY) * (len(one) + sizes - common)
+
+
+def _links_between_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Confirmed links between different components within each block.
+
+    A pair is looked at only in the first band that it shares, and on its full
+    sets only if sizes and packed bits leave the threshold within reach.
+    """
     for group in ordered_groups(batches, "block"):
         ids, parts = group.column("doc_id").to_numpy(), group.column("component_id").to_numpy()
         bits = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint64).reshape(len(ids), -1)
+        bands = np.array(group.column("bands").to_pylist(), dtype=np.int64)
+        sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        sizes, band = np.array([len(x) for x in sets]), group.column("band")[0].as_py()
         left, right = group.column("left").to_numpy(), group.column("right").to_numpy()
+        links = []
         for i in np.flatnonzero(left):
-            others = np.flatnonzero(right & (parts != parts[i]) & ((ids > ids[i]) | ~left | ~right[i]))
-            near = others[estimated_similarity(bits[i], bits[others]) >= SIMILARITY - SLACK]
-            if len(near):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(near), ids[i])), pa.array(ids[near])], ["a", "b"]
-                )
+            near = right & (parts != parts[i]) & ((ids > ids[i]) | ~left | ~right[i])
+            near &= np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i])
+            others = np.flatnonzero(near)
+            others = others[estimated_similarity(bits[i], bits[others]) >= SIMILARITY - SLACK]
+            others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == band]
+            if len(others):
+                links += [(ids[i], ids[j]) for j in others[_similar(sets[i], [sets[j] for j in others])]]
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    """``doc_id, shingles`` of the texts whose ids are listed."""
+    sets = rows_with_ids(texts, ids, "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    return cut_lineage(sets.dropDuplicates(["doc_id"]), path)
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, work: str) -> DataFrame:
     """The pairs (``a, b``) whose full shingle sets reach the threshold."""
     pairs = cut_lineage(pairs.distinct(), f"{work}/pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
-    sets = rows_with_ids(documents, ids, "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary")
-    sets = cut_lineage(sets, f"{work}/sets")
+    sets = _sets_of(documents, ids, f"{work}/sets")
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return cut_lineage(joined.mapInArrow(_confirm, "a long, b long"), f"{work}/links")
 
@@ -175,14 +200,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "component_id", F.coalesce("component_id", "doc_id")
     )
     mixed = placed.groupBy("band").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
-    open_rows = placed.join(mixed.select("band"), "band").join(
-        usable.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id"
-    )
+    still_open = cut_lineage(placed.join(mixed.select("band"), "band"), f"{work}/open")
+    sets = _sets_of(texts, still_open.select("doc_id"), f"{work}/sets")
+    signatures = usable.select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
+    open_rows = still_open.join(signatures.join(sets, "doc_id"), "doc_id")
     blocks = split_hot_groups(open_rows, "band", "doc_id", BLOCK_ROWS).repartition("block").sortWithinPartitions("block")
-    rest = blocks.select("block", "left", "right", "doc_id", "component_id", "signature").mapInArrow(
-        _close_pairs, "a long, b long"
-    )
-    links = links.unionByName(_confirmed(texts, rest, f"{work}/rest"))
+    rest = cut_lineage(blocks.mapInArrow(_links_between_components, "a long, b long"), f"{work}/rest")
+    links = links.unionByName(rest)
     links = links.unionByName(copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
     groups = linked_components(links, f"{work}/components").withColumnRenamed("id", "doc_id")
     component = F.coalesce("component_id", "doc_id")
