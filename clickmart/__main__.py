@@ -16,6 +16,7 @@ folder tree of zip archives into landing lines.
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load", help="load, promote and refresh one landing snapshot")
     load.add_argument("--lines", required=True)
     load.add_argument("--warehouse", required=True)
+    load.add_argument("--load-time", type=_dt.datetime.fromisoformat, help="with offset; default: 07:00 UTC of the landing date")
     expand = sub.add_parser("expand", help="zip archives to landing lines")
     expand.add_argument("--archives", required=True)
     expand.add_argument("--out", required=True)
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
         pipeline.refresh_marts(wh, wh.stores()).show(truncate=False)
     elif args.command == "load":
         wh = pipeline.Warehouse(spark, args.warehouse)
-        pipeline.run_snapshot(wh, spark.read.parquet(args.lines)).show(truncate=False)
+        pipeline.run_snapshot(wh, spark.read.parquet(args.lines), args.load_time).show(truncate=False)
     else:
         expand_archives(spark, args.archives).write.mode("errorifexists").parquet(args.out)
 

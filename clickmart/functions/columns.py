@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickmart.schemas import COLUMNS, EPOCH, ZERO_UUID
 
 # Canonical uuid text, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Page paths of the funnel steps.
 HOME_PATH = "/home"

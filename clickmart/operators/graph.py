@@ -117,4 +117,6 @@ def pagerank(
         ranks = new
         if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"page ranks did not converge in {MAX_ROUNDS} rounds")
     return ranks.select("id", "rank")

@@ -1,8 +1,7 @@
 """Cheap estimates for dashboards: distinct visitors, heavy-hitter pages, quantiles.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-1 % relative standard deviation, so the 5 % error bound is about five standard
-errors; each group keeps a fixed-size sketch instead of a set of ids, and the
+Distinct counts use HyperLogLog sketches of 2**14 buckets, with a relative
+standard deviation below 1 %, that count small groups exactly; each group keeps a fixed-size sketch instead of a set of ids, and the
 sketches merge map-side before the shuffle.  Quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``), which return values that
 occur in the data, with a rank error of at most n / accuracy.
@@ -10,17 +9,25 @@ occur in the data, with a rank error of at most n / accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.plans.marts import MartInputs
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
+def _distinct(column: str) -> Column:
+    """Estimated number of different values; 0 for a group without any."""
+    # Hashed first, since sketches leave out empty text, which is a value here.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+    return F.coalesce(estimate, F.lit(0)).cast("double")
+
+
 def _visitor_sources(m: MartInputs) -> DataFrame:
     sources = m.views.select("click_id", "utm_source").distinct()
     return sources.join(m.device.select("click_id", "user_custom_id"), "click_id")
@@ -30,10 +37,10 @@ def visitors_per_source(m: MartInputs) -> DataFrame:
     """Estimated distinct visitors per source and overall (the rep5 population)."""
     counted = _visitor_sources(m)
     per_source = counted.groupBy("utm_source").agg(
-        F.approx_count_distinct("user_custom_id", DISTINCT_RSD).cast("double").alias("user_cnt_est")
+        _distinct("user_custom_id").alias("user_cnt_est")
     )
     # One row by construction.
-    total = counted.agg(F.approx_count_distinct("user_custom_id", DISTINCT_RSD).cast("double").alias("total_est"))
+    total = counted.agg(_distinct("user_custom_id").alias("total_est"))
     return per_source.crossJoin(F.broadcast(total))
 
 
@@ -42,8 +49,8 @@ def hourly_visitors(m: MartInputs) -> DataFrame:
     per_session = m.views.select("dt_hour", "click_id").distinct()
     with_visitor = per_session.join(m.device.select("click_id", "user_custom_id"), "click_id", "left")
     return with_visitor.groupBy("dt_hour").agg(
-        F.approx_count_distinct("user_custom_id", DISTINCT_RSD).cast("double").alias("visitors_est"),
-        F.approx_count_distinct("click_id", DISTINCT_RSD).cast("double").alias("sessions_est"),
+        _distinct("user_custom_id").alias("visitors_est"),
+        _distinct("click_id").alias("sessions_est"),
     )
 
 

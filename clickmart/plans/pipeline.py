@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,13 +104,14 @@ CONCURRENT_WRITES = 4
 
 
 def _run_all(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
-    """Run independent write tasks concurrently; re-raise the first failure after all stop."""
+    """Run independent write tasks concurrently; the first failure cancels those still waiting and is re-raised."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
-        wait(futures.values())
-    for future in futures.values():
-        if future.exception() is not None:
-            raise future.exception()
+        done, _ = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        failed = next((future.exception() for future in done if future.exception() is not None), None)
+        if failed is not None:
+            pool.shutdown(cancel_futures=True)
+            raise failed
     return {name: future.result() for name, future in futures.items()}
 
 
@@ -173,15 +174,19 @@ def _stamp(rows: DataFrame, load_time: _dt.datetime) -> DataFrame:
     return rows.withColumn("insert_time", F.lit(load_time).cast("timestamp"))
 
 
+def _load_label(wh: Warehouse, load_time: _dt.datetime) -> str:
+    version, _ = wh.raw_manifest.latest()
+    return f"load={load_time.astimezone(_dt.timezone.utc):%Y%m%dT%H%M%S}-raw{version}"
+
+
 def promote(wh: Warehouse, table: str, load_time: _dt.datetime) -> None:
     """Append the published RAW rows of ``table``, stamped with ``load_time``, to its store.
 
     Earlier versions are never deleted.  The segment is labelled by the load
-    time, so promoting the same load again replaces that load's rows instead of
-    adding them twice.
+    time and the version of the RAW snapshot, so promoting one snapshot again
+    replaces its own rows only, and another snapshot of the same day adds to it.
     """
-    label = "load=" + load_time.astimezone(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    wh.store(table).append(_stamp(wh.raw(table), load_time), label)
+    wh.store(table).append(_stamp(wh.raw(table), load_time), _load_label(wh, load_time))
 
 
 def bootstrap(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime) -> DataFrame:
@@ -190,7 +195,7 @@ def bootstrap(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime) -> DataF
     if existing:
         raise FileExistsError(f"stores already exist: {', '.join(existing)}")
     load_snapshot(wh, lines)
-    label = "load=" + load_time.astimezone(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    label = _load_label(wh, load_time)
     for table in EVENT_TABLES:
         store = wh.store(table)
         path = store.write_segment(_stamp(wh.raw(table), load_time), label)

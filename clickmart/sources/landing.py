@@ -37,8 +37,10 @@ from clickmart.schemas import COLUMNS, EVENT_TABLES
 
 ARCHIVE_SUFFIX = ".zip"
 TABLE_SUFFIX = ".jsonl.zip"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 NUMBER_PATTERN = r"-?[0-9][0-9.eE+-]*"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def archive_base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
@@ -64,7 +66,8 @@ def archive_routes(lines: DataFrame) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.trim(line, F.lit(" \t\r\n\f\u000b")) == ""
+    """Empty or only white space, Unicode's own included."""
+    return line.rlike(r"(?U)^\s*\z")
 
 
 def _raw_number(line: Column, field: str) -> Column:
@@ -73,12 +76,6 @@ def _raw_number(line: Column, field: str) -> Column:
     return F.regexp_extract(line, pattern, 1)
 
 
-def _raw_boolean(line: Column, field: str) -> Column:
-    """The literal ``true`` or ``false`` written as the value of ``field``, else ''."""
-    pattern = '"' + field + r'"\s*:\s*(true|false)\s*[,}]'
-    return F.regexp_extract(line, pattern, 1)
-
-
 def typed_lines(lines: DataFrame, table: str) -> DataFrame:
     """Non-blank lines of one table's members, typed and checked.
 
@@ -91,8 +88,9 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
         "member_name",
         "line_no",
         "line",
-        F.from_json("line", "map<string,string>").alias("_m"),
-    )
+        # As the only element of an array, a line with anything beside one object shows.
+        F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<map<string,string>>", STRICT_JSON).alias("_all"),
+    ).withColumn("_m", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
 
     values: dict[str, Column] = {}
     uuid_bad: list[Column] = []
@@ -113,13 +111,15 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
             values[name] = F.coalesce(ts, default_for(kind))
         elif kind == "bool":
             # The map holds true/false for a JSON boolean and for the strings
-            # "true"/"false" alike; the literal token tells them apart.
-            literal = _raw_boolean(F.col("line"), name)
-            type_bad.append(present & (literal == ""))
-            values[name] = F.when(present & (literal != ""), literal == "true").otherwise(default_for(kind))
+            # "true"/"false" alike; read as a boolean, a string gives null.
+            value = F.from_json("line", f"{name} boolean", STRICT_JSON)[name]
+            type_bad.append(present & value.isNull())
+            values[name] = F.coalesce(value, default_for(kind))
         else:
             number = _raw_number(F.col("line"), name)
-            text = F.when(present & (number != ""), number).otherwise(raw)
+            # A nested field of the same name may hold another number, or this one a string.
+            same = number.try_cast("double") == raw.try_cast("double")
+            text = F.when(present & same, number).otherwise(raw)
             values[name] = F.coalesce(text, default_for(kind))
 
     def any_of(conds: list[Column]) -> Column:
