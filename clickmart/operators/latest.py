@@ -35,12 +35,16 @@ def current_rows(stored: DataFrame, table: str, columns: list[str] | None = None
     """Current rows of a store, after null values are replaced by defaults.
 
     ``columns`` optionally restricts the output to a subset of the store's
-    columns; the winner is still chosen on all of them, so the result equals a
-    projection of the full current rows.
+    columns; the result equals a projection of the full current rows.  The
+    leading fields of the greatest row are the greatest leading fields, so
+    columns after the last wanted one decide nothing and are not read.
     """
     key = KEYS[table]
     business = business_columns(table)
     order = ["insert_time"] + [c for c in business if c != key]
-    full = latest_per_key(with_defaults(stored.select(*business, "insert_time"), table), key, order)
     wanted = columns or (business + ["insert_time"])
-    return full.select(*wanted)
+    deciding = order[: max((order.index(c) + 1 for c in wanted if c != key), default=0)]
+    rows = with_defaults(stored.select(key, *deciding), table)
+    if not deciding:
+        return rows.distinct()
+    return latest_per_key(rows, key, deciding).select(*wanted)

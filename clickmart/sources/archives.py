@@ -12,6 +12,7 @@ a snapshot is never loaded half.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -23,15 +24,40 @@ LINE_SCHEMA = "archive_path string, member_name string, line_no bigint, line str
 BATCH_LINES = 50_000
 
 
+#: Names that Spark's file sources pass over when they list a folder.
+HIDDEN_NAME = re.compile(r"\.|_(?!metadata|common_metadata)[^=]*$")
+
+
+def hidden_archive_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders under ``root`` that hold archives and that a listing of ``root`` by Spark leaves out.
+
+    Raises if an archive's own name is hidden, since no file source of Spark reads it.
+    """
+    context = spark.sparkContext
+    base = context._jvm.org.apache.hadoop.fs.Path(root)
+    files = base.getFileSystem(context._jsc.hadoopConfiguration())
+    base = files.makeQualified(base).toString().rstrip("/")
+    found, folders = files.listFiles(context._jvm.org.apache.hadoop.fs.Path(root), True), set()
+    while found.hasNext():
+        parts = found.next().getPath().toString()[len(base) + 1 :].split("/")
+        if not parts[-1].endswith(".zip"):
+            continue
+        if HIDDEN_NAME.match(parts[-1]):
+            raise ValueError(f"rename this archive, Spark does not read names that start with '_' or '.': {'/'.join(parts)}")
+        hidden = [depth for depth, name in enumerate(parts[:-1], start=1) if HIDDEN_NAME.match(name)]
+        if hidden:
+            folders.add("/".join([base, *parts[: hidden[-1]]]))
+    return sorted(folders)
+
+
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.zip`` file under ``root`` (recursively): ``path, content``."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.zip")
-        .load(root)
-        .select("path", "content")
-    )
+    """Every ``.zip`` file under ``root`` (recursively, hidden folders too): ``path, content``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip")
+    archives = reader.load(root)
+    hidden = hidden_archive_folders(spark, root)
+    if hidden:
+        archives = archives.unionByName(reader.load(hidden))
+    return archives.select("path", "content")
 
 
 def _member_lines(archive: str, content: bytes) -> Iterator[tuple[str, str, int, str]]:
@@ -39,9 +65,13 @@ def _member_lines(archive: str, content: bytes) -> Iterator[tuple[str, str, int,
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            text = zf.read(info).decode("utf-8")
-            for number, line in enumerate(text.split("\n"), start=1):
-                yield archive, info.filename, number, line
+            number, ended = 0, True
+            with io.TextIOWrapper(zf.open(info), encoding="utf-8", newline="\n") as lines:
+                for number, line in enumerate(lines, start=1):
+                    ended = line.endswith("\n")
+                    yield archive, info.filename, number, line.removesuffix("\n")
+            if ended:  # what follows the last line break is an empty line
+                yield archive, info.filename, number + 1, ""
 
 
 def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,7 +11,7 @@ Layout under a root folder (any Hadoop file system path)::
 
 Data is only ever written into new segment folders.  A *manifest* names the
 segments that make up a table; publishing is writing the next manifest version,
-a one-row JSON dataset written by Spark's committer with ``errorifexists``.
+a small JSON dataset that is written aside and renamed into place.
 Readers take the highest committed version.  So a job that fails half-way
 leaves the previous version readable, two writers racing for one version make
 one of them fail, and a reader never sees a half-written table.  Old segments
@@ -28,6 +28,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +54,20 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/clickmart-{purpose}-{uuid.uuid4().hex}"
 
 
+def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder through the Hadoop file system; raises ``FileExistsError`` if ``target`` exists."""
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(context._jsc.hadoopConfiguration())
+    no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(hadoop.Path(source), hadoop.Path(target), no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise FileExistsError(f"another writer made {target} first") from error
+        raise
+
+
 @dataclass
 class Manifest:
     """Versioned list of named segment groups at ``<folder>/_manifest``."""
@@ -83,8 +98,13 @@ class Manifest:
         return version, {r["entry"]: list(r["segments"] or []) for r in rows}
 
     def commit(self, entries: dict[str, list[str]], expected_version: int | None) -> int:
-        """Publish ``entries`` as the next version; fails if another writer got there first."""
+        """Publish ``entries`` as the next version; fails if another writer got there first.
+
+        The version is written aside and then renamed into place, so it appears
+        whole, and only one of several writers can give it its name.
+        """
         version = (expected_version or 0) + 1
+        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         rows = F.array(
             *[
                 F.struct(
@@ -100,8 +120,9 @@ class Manifest:
             .select("e.entry", "e.segments")
             .coalesce(1)
             .write.mode("errorifexists")
-            .json(f"{self.path}/v={version}")
+            .json(staged)
         )
+        rename_to_new(self.spark, staged, f"{self.path}/v={version}")
         return version
 
 
