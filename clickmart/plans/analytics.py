@@ -22,7 +22,7 @@ from clickmart.functions.columns import (
 )
 from clickmart.operators.attribution import session_confirmations
 from clickmart.operators.topk import top_k_per_group
-from clickmart.plans.marts import MartInputs, events_per_hour_browser_device
+from clickmart.plans.marts import MartInputs, events_per_hour_browser_device, top10_pages
 
 
 def page_stage_events(m: MartInputs) -> DataFrame:
@@ -201,15 +201,44 @@ def funnel_by_browser_family(m: MartInputs) -> DataFrame:
     per_session = m.views.groupBy("click_id", "dt_hour", browser_family("browser_name").alias("browser_family")).agg(
         *funnel_counts("page_url_path")
     )
-    platform = F.when(F.col("device_type") == PHONE_DEVICE_TYPE, "phone").otherwise("other")
     steps = ["product_page", "home_page", "cart_page", "payment_page", "confirm_page"]
     return (
-        per_session.join(m.device.select("click_id", platform.alias("platform")), "click_id")
+        per_session.join(_platforms(m), "click_id")
         .groupBy("dt_hour", "browser_family", "platform")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in steps])
     )
 
 
+def _platforms(m: MartInputs) -> DataFrame:
+    """Each session's platform: phone or other device."""
+    platform = F.when(F.col("device_type") == PHONE_DEVICE_TYPE, "phone").otherwise("other")
+    return m.device.select("click_id", platform.alias("platform"))
+
+
+def purchases_by_browser_family(m: MartInputs) -> DataFrame:
+    """Purchases per hour and product page by browser family and platform."""
+    return (
+        m.facts.withColumn("browser_family", browser_family("browser_name"))
+        .join(_platforms(m), "click_id")
+        .groupBy("dt_hour", "page_url_path", "browser_family", "platform")
+        .agg(F.sum("weight").cast("bigint").alias("purchase_cnt"))
+    )
+
+
+def top_pages_by_browser_family(m: MartInputs) -> DataFrame:
+    """The ten product pages with most purchases, split by browser family and platform."""
+    # At most ten rows by construction.
+    pages = F.broadcast(top10_pages(m).select("page_url_path"))
+    return (
+        m.facts.join(pages, "page_url_path", "left_semi")
+        .groupBy("click_id", "page_url_path", browser_family("browser_name").alias("browser_family"))
+        .agg(F.sum("weight").alias("weight"))
+        .join(_platforms(m), "click_id")
+        .groupBy("page_url_path", "browser_family", "platform")
+        .agg(F.sum("weight").cast("bigint").alias("user_buy_cnt"))
+    )
+
+
 def cart_abandonment(m: MartInputs) -> DataFrame:
     """Per UTC day of a session's first view and device type: carts that never reached a confirmation.
 

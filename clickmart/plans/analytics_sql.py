@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickmart.plans.marts_sql import CURRENT_ROWS_SQL, _FUNNEL, _current_cte
+from clickmart.plans.marts_sql import CURRENT_ROWS_SQL, TOP10_PAGES_BROWSER_DEVICE_SQL, _FUNNEL, _current_cte
 
 CURRENT_BROWSER_EVENTS_SQL = "WITH " + _current_cte("browser_events", "cur") + " SELECT * FROM cur"
 CURRENT_LOCATION_EVENTS_SQL = "WITH " + _current_cte("location_events", "cur") + " SELECT * FROM cur"
@@ -117,16 +117,26 @@ UNION ALL SELECT 'view_without_device', count(*) FROM views WHERE click_id NOT I
 UNION ALL SELECT 'view_without_geo', count(*) FROM views WHERE click_id NOT IN (SELECT click_id FROM ge)"""
 )
 
+_FAMILY_AND_PLATFORM = """CASE lower(trim(browser_name)) WHEN 'chrome' THEN 'Chrome' WHEN 'firefox' THEN 'Firefox'
+    WHEN 'internetexplorer' THEN 'InternetExplorer' WHEN 'safari' THEN 'Safari' ELSE 'Other' END AS browser_family,
+  CASE WHEN device_type = 'Mobile' THEN 'phone' ELSE 'other' END AS platform"""
+
 FUNNEL_BY_BROWSER_FAMILY_SQL = (
     CURRENT_ROWS_SQL
-    + f"""SELECT dt_hour,
-  CASE lower(trim(browser_name)) WHEN 'chrome' THEN 'Chrome' WHEN 'firefox' THEN 'Firefox'
-    WHEN 'internetexplorer' THEN 'InternetExplorer' WHEN 'safari' THEN 'Safari' ELSE 'Other' END AS browser_family,
-  CASE WHEN de.device_type = 'Mobile' THEN 'phone' ELSE 'other' END AS platform,
-  {_FUNNEL}
+    + f"""SELECT dt_hour, {_FAMILY_AND_PLATFORM}, {_FUNNEL}
 FROM views v JOIN de ON de.click_id = v.click_id GROUP BY 1, 2, 3"""
 )
 
+PURCHASES_BY_BROWSER_FAMILY_SQL = (
+    CURRENT_ROWS_SQL
+    + f"""SELECT p.dt_hour, p.page_url_path, {_FAMILY_AND_PLATFORM}, count(*) AS purchase_cnt
+FROM purchases p JOIN de ON de.click_id = p.click_id GROUP BY 1, 2, 3, 4"""
+)
+
+TOP_PAGES_BY_BROWSER_FAMILY_SQL = f"""SELECT page_url_path, {_FAMILY_AND_PLATFORM},
+  CAST(sum(user_buy_cnt) AS BIGINT) AS user_buy_cnt
+FROM ({TOP10_PAGES_BROWSER_DEVICE_SQL}) GROUP BY 1, 2, 3"""
+
 CART_ABANDONMENT_SQL = (
     CURRENT_ROWS_SQL
     + """, sessions AS (

@@ -8,22 +8,23 @@ deviations), never fixed to one data size.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import CART_PATH, CONFIRMATION_PATH, is_product, page_stage
 from clickmart.plans.marts import MartInputs
 from clickmart.schemas import EPOCH, ZERO_UUID
+from clickmart.sources.warehouse import cut_lineage, scratch_root
 
 # Scale factor that turns a median absolute deviation into a standard deviation
 # for normally distributed data.
 MAD_TO_SIGMA = 1.4826
+# Least standard deviation of log-views, for data in which most sessions are equally long.
+LEAST_SPREAD = 0.25
 
 
 def _robust_z(value: F.Column, median: F.Column, mad: F.Column) -> F.Column:
-    return (value - median) / (F.lit(MAD_TO_SIGMA) * mad + F.lit(1e-9))
+    return (value - median) / F.greatest(F.lit(MAD_TO_SIGMA) * mad, F.lit(LEAST_SPREAD))
 
 
 # Automated sessions -----------------------------------------------------------------------
@@ -112,8 +113,9 @@ def hourly_traffic_anomalies(m: MartInputs) -> DataFrame:
     """Flag hours whose views or purchases depart from the weekly pattern.
 
     Sessions flagged by :func:`automated_sessions` are left out.  Every hour
-    between the first and last hour with a timed view is scored,
-    empty hours included (as zeros).  The expected value of an hour is the
+    between the first and last hour with a timed view is scored, empty hours
+    included (as zeros), but for whole weeks without a view: a single wrong date
+    would otherwise add years of them.  The expected value of an hour is the
     median of the same UTC weekday-and-hour slot over all weeks.  Scores are
     robust z-scores on variance-stabilised counts (Anscombe's square-root
     transform), with the slot's median absolute deviation as spread, never
@@ -135,8 +137,17 @@ def hourly_traffic_anomalies(m: MartInputs) -> DataFrame:
         .agg(F.sum("weight").alias("purchases"))
     )
     bounds = views.agg(F.min("dt_hour").alias("lo"), F.max("dt_hour").alias("hi"))
-    # The hour grid spans the observed period: one row per hour, bounded by time, not by data volume.
-    grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("dt_hour"))
+    # Weeks start on Monday, three days before 1970-01-01; each with a view gives 168 hours.
+    week = F.floor((F.unix_seconds("dt_hour") + 3 * 86400) / (7 * 86400))
+    hour = F.timestamp_seconds(F.col("_week") * 7 * 86400 - 3 * 86400 + F.col("_hour") * 3600)
+    grid = (
+        views.select(week.alias("_week"))
+        .distinct()
+        .select("_week", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_hour"))
+        .select(hour.alias("dt_hour"))
+        .join(F.broadcast(bounds), F.col("dt_hour").between(F.col("lo"), F.col("hi")))  # one-row aggregate
+        .select("dt_hour")
+    )
     hourly = (
         grid.join(views, "dt_hour", "left")
         .join(purchases, "dt_hour", "left")
@@ -181,7 +192,9 @@ def hourly_traffic_anomalies(m: MartInputs) -> DataFrame:
 # Purchase propensity ----------------------------------------------------------------------
 
 EARLY_VIEWS = 3
-HOLDOUT = _dt.timedelta(days=7)
+#: Share of the sessions, the latest ones, that the model does not learn from.
+HELD_OUT_SHARE = 0.15
+HASHED_FEATURES = 1 << 14
 
 
 def propensity_features(m: MartInputs) -> DataFrame:
@@ -225,50 +238,40 @@ def propensity_features(m: MartInputs) -> DataFrame:
 CATEGORICAL = [f"step{i}" for i in range(1, EARLY_VIEWS + 1)] + ["entry_source", "device_type", "geo_region_name"]
 
 
-def purchase_propensity(m: MartInputs, holdout: _dt.timedelta = HOLDOUT) -> DataFrame:
+def purchase_propensity(m: MartInputs, held_out_share: float = HELD_OUT_SHARE) -> DataFrame:
     """Probability that a session reaches a confirmation, from its early behaviour.
 
-    A logistic regression (Spark ML) is trained on sessions that started before
-    the last ``holdout`` of the period and scores every session; ``in_training``
-    tells which sessions the model saw.
+    A logistic regression (Spark ML) on hashed features is trained on all but the
+    latest ``held_out_share`` of the sessions and scores every session;
+    ``in_training`` tells which sessions the model saw.  Where those all ended
+    alike, or there are none, every session gets their smoothed share of
+    confirmations.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.functions import vector_to_array
 
     features = propensity_features(m)
-    cutoff = features.agg(F.max("first_event")).first()[0]
-    if cutoff is None:
-        return features.select(
-            "click_id",
-            "first_event",
-            *CATEGORICAL,
-            F.lit(None).cast("double").alias("propensity"),
-            F.col("confirmed").cast("int").alias("confirmed"),
-            F.lit(False).alias("in_training"),
+    features = cut_lineage(features, scratch_root(features.sparkSession, "propensity"))
+    start = F.unix_micros("first_event")
+    cutoff = features.agg(F.percentile_approx(start, 1 - held_out_share, 10_000)).first()[0]
+    labelled = features.withColumn("in_training", F.coalesce(start < F.lit(cutoff), F.lit(False)))
+    training = labelled.where("in_training")
+    sessions, confirmed = training.agg(F.count(F.lit(1)), F.coalesce(F.sum("confirmed"), F.lit(0.0))).first()
+    if 0 < confirmed < sessions:
+        hasher = FeatureHasher(
+            inputCols=[*CATEGORICAL, "early_product_views"], outputCol="x", numFeatures=HASHED_FEATURES
         )
-    cutoff = cutoff - holdout
-    labelled = features.withColumn("in_training", F.col("first_event") < F.lit(cutoff))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["early_product_views"], outputCol="x")
-    model = Pipeline(
-        stages=[
-            *indexers,
-            encoder,
-            assembler,
-            LogisticRegression(featuresCol="x", labelCol="confirmed", maxIter=50, regParam=0.01),
-        ]
-    ).fit(labelled.where(F.col("in_training")))
-    scored = model.transform(labelled)
+        learner = LogisticRegression(featuresCol="x", labelCol="confirmed", maxIter=50, regParam=0.01)
+        scored = learner.fit(hasher.transform(training)).transform(hasher.transform(labelled))
+        propensity = vector_to_array("probability")[1]
+    else:
+        scored, propensity = labelled, F.lit((confirmed + 1) / (sessions + 2))
     return scored.select(
         "click_id",
         "first_event",
         *CATEGORICAL,
-        vector_to_array("probability")[1].alias("propensity"),
+        propensity.alias("propensity"),
         F.col("confirmed").cast("int").alias("confirmed"),
         "in_training",
     )

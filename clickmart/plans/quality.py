@@ -98,11 +98,12 @@ def late_arrivals_report(browser: DataFrame) -> DataFrame:
 
     A first arrival is late when its event time lies before the previous load.
     The loads (distinct ``insert_time``) are few; their predecessor is found with
-    a window over that small relation only.
+    a window over that small relation only, and it is broadcast: 16 bytes for
+    each load, whatever the number of rows.
     """
     loads = browser.select("insert_time").distinct()
     prev = loads.withColumn("prev_load", F.lag("insert_time").over(Window.orderBy("insert_time")))
-    rows = browser.select("event_id", "event_timestamp", "insert_time").join(prev, "insert_time")
+    rows = browser.select("event_id", "event_timestamp", "insert_time").join(F.broadcast(prev), "insert_time")
     late_candidate = F.col("event_timestamp").isNotNull() & (F.col("event_timestamp") < F.col("prev_load"))
     per_key_load = rows.groupBy("event_id", "insert_time").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(late_candidate).alias("n_late")

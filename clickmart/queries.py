@@ -440,6 +440,16 @@ def funnel_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.funnel_by_browser_family(_inputs(spark, folder))
 
 
+def purchases_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly purchases of each product page by browser family and phone or other device."""
+    return analytics.purchases_by_browser_family(_inputs(spark, folder))
+
+
+def top_pages_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most bought product pages by browser family and phone or other device."""
+    return analytics.top_pages_by_browser_family(_inputs(spark, folder))
+
+
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Cart sessions per day and device type that never confirmed."""
     return analytics.cart_abandonment(_inputs(spark, folder))

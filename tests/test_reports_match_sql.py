@@ -67,6 +67,8 @@ CASES = [
     (q.visitor_identity_components, journeys_sql.VISITOR_IDENTITY_COMPONENTS_SQL),
     (q.funnel_by_browser_family, analytics_sql.FUNNEL_BY_BROWSER_FAMILY_SQL),
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
+    (q.purchases_by_browser_family, analytics_sql.PURCHASES_BY_BROWSER_FAMILY_SQL),
+    (q.top_pages_by_browser_family, analytics_sql.TOP_PAGES_BY_BROWSER_FAMILY_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ from clickmart.plans import marts, pipeline
 from clickmart.schemas import EVENT_TABLES, MART_NAMES, MART_SORT_KEYS
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table
+from clickmart.sources.warehouse import Manifest
 from helpers import rows_of
 
 LOAD = dt.datetime(2025, 5, 6, 7, 0, tzinfo=dt.timezone.utc)
@@ -21,6 +22,14 @@ def _warehouse(spark, scratch, name="wh"):
     return pipeline.Warehouse(spark, f"{scratch}/{name}")
 
 
+def test_only_one_of_two_writers_gets_a_version(spark, scratch):
+    manifest = Manifest(spark, f"{scratch}/raced")
+    manifest.commit({"first": ["x"]}, None)
+    with pytest.raises(FileExistsError):
+        manifest.commit({"second": ["y"]}, None)
+    assert manifest.latest() == (1, {"first": ["x"]})
+
+
 def test_snapshot_load_time(spark, small_folder):
     assert pipeline.snapshot_load_time(read_table(spark, small_folder, "landing_lines")) == LOAD
 
