@@ -1,16 +1,17 @@
 """Run clickmart jobs from a shell.
 
     python -m clickmart report rep1_events_per_hour --tables <folder> [--out <folder>]
-    python -m clickmart refresh --tables <folder> --warehouse <folder>
-    python -m clickmart load --lines <parquet> --warehouse <folder>
+    python -m clickmart refresh --warehouse <folder> [--tables <folder>]
+    python -m clickmart load (--archives <root> | --lines <parquet>) --warehouse <folder>
     python -m clickmart expand --archives <root> --out <folder>
 
 ``report`` runs one job of :mod:`clickmart.queries` over a table folder and
 writes it as Parquet (or shows it); ``refresh`` recomputes and publishes the
-nine reporting tables from the warehouse stores (starting them from the table
-folder when they do not exist yet); ``load`` types a landing snapshot, promotes
-it into the stores and refreshes the reporting tables; ``expand`` turns a
-folder tree of zip archives into landing lines.
+nine reporting tables from the warehouse stores (``--tables`` starts them from a
+table folder and is refused once they exist); ``load`` types a landing snapshot,
+given as zip archives or as expanded lines, promotes it into the stores and
+refreshes the reporting tables; ``expand`` turns a folder tree of zip archives
+into landing lines.
 """
 
 from __future__ import annotations
@@ -52,10 +53,12 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--tables", required=True)
     report.add_argument("--out")
     refresh = sub.add_parser("refresh", help="publish the nine reporting tables")
-    refresh.add_argument("--tables", required=True)
+    refresh.add_argument("--tables", help="table folder that new stores start from")
     refresh.add_argument("--warehouse", required=True)
     load = sub.add_parser("load", help="load, promote and refresh one landing snapshot")
-    load.add_argument("--lines", required=True)
+    snapshot = load.add_mutually_exclusive_group(required=True)
+    snapshot.add_argument("--archives", help="folder tree of zip archives")
+    snapshot.add_argument("--lines", help="landing lines that expand wrote")
     load.add_argument("--warehouse", required=True)
     load.add_argument("--load-time", type=_dt.datetime.fromisoformat, help="with offset; default: 07:00 UTC of the landing date")
     expand = sub.add_parser("expand", help="zip archives to landing lines")
@@ -72,12 +75,19 @@ def main(argv: list[str] | None = None) -> None:
             df.show(50, truncate=False)
     elif args.command == "refresh":
         wh = pipeline.Warehouse(spark, args.warehouse)
-        if not any(wh.store(t).exists() for t in EVENT_TABLES):
+        started = any(wh.store(t).exists() for t in EVENT_TABLES)
+        if started == bool(args.tables):
+            parser.error("the warehouse has stores already: leave out --tables" if started else "new stores need --tables")
+        if not started:
             wh.attach_stores(args.tables)
         pipeline.refresh_marts(wh, wh.stores()).show(truncate=False)
     elif args.command == "load":
         wh = pipeline.Warehouse(spark, args.warehouse)
-        pipeline.run_snapshot(wh, spark.read.parquet(args.lines), args.load_time).show(truncate=False)
+        if args.archives:
+            marts = pipeline.run_archives(wh, args.archives, args.load_time)
+        else:
+            marts = pipeline.run_snapshot(wh, spark.read.parquet(args.lines), args.load_time)
+        marts.show(truncate=False)
     else:
         expand_archives(spark, args.archives).write.mode("errorifexists").parquet(args.out)
 

@@ -26,6 +26,7 @@ from clickmart.plans import marts
 from clickmart.schemas import EVENT_TABLES, MART_NAMES, MART_SCHEMAS, MART_SORT_KEYS, raw_schema, store_schema
 from clickmart.operators.latest import current_rows
 from clickmart.sources import landing
+from clickmart.sources.archives import expand_archives
 from clickmart.sources.tables import EventStores
 from clickmart.sources.warehouse import Manifest, TableStore, conform, new_segment, read_segments
 
@@ -37,6 +38,8 @@ REPORT_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "archive_path string, member_name string, line_no bigint, target_table string, reason string"
 LINE_SCHEMA = "archive_path string, member_name string, line_no bigint, line string"
+#: Entry of the bootstrap manifest that names the load of its segments.
+BOOTSTRAP_LABEL = "label"
 
 
 def snapshot_load_time(lines: DataFrame) -> _dt.datetime:
@@ -60,6 +63,11 @@ class Warehouse:
     def store(self, table: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/ods/{table}", store_schema(table))
 
+    @property
+    def bootstrap_manifest(self) -> Manifest:
+        """The segments with which the four stores were first created."""
+        return Manifest(self.spark, f"{self.root}/ods")
+
     @property
     def cdm_manifest(self) -> Manifest:
         return Manifest(self.spark, f"{self.root}/cdm")
@@ -174,9 +182,13 @@ def _stamp(rows: DataFrame, load_time: _dt.datetime) -> DataFrame:
     return rows.withColumn("insert_time", F.lit(load_time).cast("timestamp"))
 
 
+def _load_prefix(load_time: _dt.datetime) -> str:
+    return f"load={load_time.astimezone(_dt.timezone.utc):%Y%m%dT%H%M%S}-raw"
+
+
 def _load_label(wh: Warehouse, load_time: _dt.datetime) -> str:
     version, _ = wh.raw_manifest.latest()
-    return f"load={load_time.astimezone(_dt.timezone.utc):%Y%m%dT%H%M%S}-raw{version}"
+    return f"{_load_prefix(load_time)}{version}"
 
 
 def promote(wh: Warehouse, table: str, load_time: _dt.datetime) -> None:
@@ -190,16 +202,30 @@ def promote(wh: Warehouse, table: str, load_time: _dt.datetime) -> None:
 
 
 def bootstrap(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime) -> DataFrame:
-    """Create the four stores from a landing snapshot; fails before writing if any exists."""
+    """Create the four stores from a landing snapshot; fails before writing if any exists.
+
+    All four segments are written and recorded in one commit before the first
+    store is published.  If a run stops between two stores, calling again with
+    the same load time publishes the missing ones from that record, without
+    reading ``lines``; another load time is refused until that is done.
+    """
     existing = [t for t in EVENT_TABLES if wh.store(t).exists()]
-    if existing:
+    begun = wh.bootstrap_manifest.latest()
+    if len(existing) == len(EVENT_TABLES) or (existing and begun is None):
         raise FileExistsError(f"stores already exist: {', '.join(existing)}")
-    load_snapshot(wh, lines)
-    label = _load_label(wh, load_time)
+    if begun is None:
+        load_snapshot(wh, lines)
+        label = _load_label(wh, load_time)
+        segments = {t: [wh.store(t).write_segment(_stamp(wh.raw(t), load_time), label)] for t in EVENT_TABLES}
+        wh.bootstrap_manifest.commit(segments | {BOOTSTRAP_LABEL: [label]}, None)
+    else:
+        segments = begun[1]
+        label = segments[BOOTSTRAP_LABEL][0]
+        if not label.startswith(_load_prefix(load_time)):
+            raise FileExistsError(f"an unfinished bootstrap has to be completed first: {label}")
     for table in EVENT_TABLES:
-        store = wh.store(table)
-        path = store.write_segment(_stamp(wh.raw(table), load_time), label)
-        store.create({label: [path]})
+        if table not in existing:
+            wh.store(table).create({label: segments[table]})
     return store_row_counts(wh)
 
 
@@ -298,3 +324,12 @@ def run_snapshot(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime | None
     for table in EVENT_TABLES:
         promote(wh, table, load_time)
     return refresh_marts(wh, wh.stores())
+
+
+def run_archives(wh: Warehouse, archives: str, load_time: _dt.datetime | None = None) -> DataFrame:
+    """:func:`run_snapshot` for the zip archives under the folder ``archives``.
+
+    Every archive is opened once and its lines are staged before anything is
+    loaded, so a broken archive raises with RAW, stores and marts unchanged.
+    """
+    return run_snapshot(wh, _staged(wh, expand_archives(wh.spark, archives), "lines", uuid.uuid4().hex), load_time)

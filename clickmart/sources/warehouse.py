@@ -4,6 +4,7 @@ Layout under a root folder (any Hadoop file system path)::
 
     <root>/raw/_manifest/v=<n>/          RAW snapshot manifest (all tables at once)
     <root>/raw/<table>/<segment>/         Parquet segments of RAW tables
+    <root>/ods/_manifest/v=1/             segments with which the stores were first created
     <root>/ods/<table>/_manifest/v=<n>/   one manifest per accumulated store
     <root>/ods/<table>/<segment>/
     <root>/cdm/<mart>/_manifest/v=<n>/    one manifest per reporting table

@@ -46,6 +46,29 @@ def test_bootstrap_then_refuses_existing(spark, small_folder, scratch):
     assert {t: wh.store(t).state()[0] for t in EVENT_TABLES} == versions
 
 
+def test_interrupted_bootstrap_is_finished_by_the_next_call(spark, small_folder, scratch, monkeypatch):
+    wh = _warehouse(spark, scratch)
+    lines = read_table(spark, small_folder, "landing_lines")
+    create = pipeline.TableStore.create
+
+    def stops_at_geo(store, entries):
+        if store.folder.endswith("geo_events"):
+            raise RuntimeError("stopped")
+        create(store, entries)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline.TableStore, "create", stops_at_geo)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.bootstrap(wh, lines, LOAD)
+    assert not wh.store("geo_events").exists()
+    with pytest.raises(FileExistsError, match="unfinished"):
+        pipeline.bootstrap(wh, lines, LOAD + dt.timedelta(days=7))
+    counts = {r["table_name"]: r["rows"] for r in pipeline.bootstrap(wh, lines, LOAD).collect()}
+    assert counts == {t: landing.accepted_rows(lines, t).count() for t in EVENT_TABLES}
+    with pytest.raises(FileExistsError, match="already exist"):
+        pipeline.bootstrap(wh, lines, LOAD)
+
+
 def test_promote_is_idempotent_and_keeps_history(spark, small_folder, scratch):
     wh = _warehouse(spark, scratch)
     table = "browser_events"
