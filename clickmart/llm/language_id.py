@@ -147,17 +147,18 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
 def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``documents`` (``doc_id, text``), from whole texts.
 
-    A null text, one without a letter, and any text if there is no model are
-    ``UNDETERMINED`` with score 0.
+    A null text and one without a letter are ``UNDETERMINED`` with score 0.
+    Without a model, ``lang_pred`` of a text with a letter is null, also with
+    score 0: nothing was learnt that could tell its language.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = [], []
             for text in batch.column("text").to_pylist():
-                grams = ngrams(text or "") if model else ()
-                if not len(grams):
-                    languages.append(UNDETERMINED)
+                grams = ngrams(text or "")
+                if model is None or not len(grams):
+                    languages.append(None if len(grams) else UNDETERMINED)
                     scores.append(0.0)
                     continue
                 chances = _softmax(model.weights[grams].mean(axis=0, dtype=np.float64) / model.temperature)

@@ -27,7 +27,7 @@ def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
+    """Drop documents without a letter; all others stay, also if there is no labelled one to learn languages from."""
     return _without(docs, identify_languages(docs).where(f"lang_pred = '{UNDETERMINED}'"))
 
 

@@ -219,3 +219,12 @@ def test_empty_table(spark):
     assert remove_repeated_passages(docs).count() == scan_licences(docs).count() == 0
     labels = docs.select("doc_id", F.lit(1).alias("toxic"))
     assert toxicity.rate_toxicity(docs, labels).count() == 0
+
+
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    import corpus_pipeline
+
+    rows = [(1, "the first text", None), (2, "ein zweiter Text", None), (3, "12 !?", None), (None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {r["text"] for r in kept} == {"the first text", "ein zweiter Text", "no id"}
