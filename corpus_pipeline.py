@@ -1,44 +1,78 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what the one before it kept and has the say over its own
-concern only; all but the last return the columns of ``documents``.  A row
-without an id cannot be named by a decision and stays.
+concern only; all but the last return the columns of ``documents``.  Decisions
+are about rows, not ids, so rows that share an id or have none are judged each
+by its own text; ids only choose which of several copies stays.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import tokenizer_file
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
-from clickmart.llm.language_id import UNDETERMINED, identify_languages
+from clickmart.llm.language_id import UNDETERMINED, held_out, predict_language, train_language_model
 from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.private_data import replace_private_data
 from clickmart.llm.queries import SURROGATE_KEY
-from clickmart.llm.shared import rows_without_ids
+from clickmart.llm.shared import rows_with_ids, rows_without_ids
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import cut_lineage, scratch_root
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    dropped = cut_lineage(dropped.select("doc_id"), scratch_root(documents.sparkSession, "dropped"))
-    return rows_without_ids(documents, dropped, "doc_id").select(*documents.columns)
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``row_id`` and the columns of ``documents``, written so that every later read sees the same numbers."""
+    numbered = documents.select(F.monotonically_increasing_id().alias("row_id"), *documents.columns)
+    return cut_lineage(numbered, scratch_root(documents.sparkSession, "numbered"))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, each under its own number instead of its id."""
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered rows whose ``row_id`` is not in ``dropped``, without that column."""
+    dropped = cut_lineage(dropped.select("row_id"), scratch_root(rows.sparkSession, "dropped"))
+    return rows_without_ids(rows, dropped, "row_id").drop("row_id")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool) -> DataFrame:
+    """Keep the row with the largest or smallest id of each group; one without an id only if no other has one.
+
+    ``groups`` has ``doc_id`` (a row number), ``kept``, and in ``group`` the
+    number of the row that stands for the group.
+    """
+    work = scratch_root(rows.sparkSession, "copies")
+    copies = cut_lineage(groups.where("not kept").select(F.col("doc_id").alias("row_id"), F.col(group).alias("group")), f"{work}/copies")
+    members = copies.unionByName(copies.select(F.col("group").alias("row_id"), "group").distinct())
+    order = F.struct(F.col("doc_id").isNotNull() == F.lit(largest), "doc_id", "row_id")
+    named = rows_with_ids(rows.select("row_id", "doc_id"), members, "row_id").join(members, "row_id")
+    best = named.groupBy("group").agg((F.max if largest else F.min)(order).alias("best"))
+    return _without(rows, members.join(best.select(F.col("best.row_id").alias("row_id")), "row_id", "left_anti"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; all others stay, also if there is no labelled one to learn languages from."""
-    return _without(docs, identify_languages(docs).where(f"lang_pred = '{UNDETERMINED}'"))
+    rows = _numbered(docs)
+    model = train_language_model(docs.where(~held_out()))
+    unknown = predict_language(_by_row(rows), model).where(f"lang_pred = '{UNDETERMINED}'")
+    return _without(rows, unknown.withColumnRenamed("doc_id", "row_id"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text."""
-    return _without(docs, exact_duplicate_groups(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _one_of_each(rows, exact_duplicate_groups(_by_row(rows)), "keep_id", largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents with nearly the same words."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _one_of_each(rows, near_duplicate_groups(_by_row(rows)), "component_id", largest=False)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -228,3 +228,22 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert {r["text"] for r in kept} == {"the first text", "ein zweiter Text", "no id"}
+
+
+def test_copies_are_told_apart_by_row(spark):
+    import corpus_pipeline
+
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [
+        (1, "delivered twice"), (1, "delivered twice"), (None, "no id"), (None, "no id"), (2, "delivered twice"),
+        (3, "one id"), (3, "two texts"), (4, "one id"), (5, "12 !?"), (5, "has letters"),
+        (6, long), (6, f"{long} end"), (7, "its own text"), (7, f"{long} stop"), (None, f"{long} close"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, "")
+    kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect() if not r["text"].startswith(long)), key=str)
+    assert kept == sorted(
+        [(2, "delivered twice"), (None, "no id"), (4, "one id"), (3, "two texts"), (5, "has letters"), (7, "its own text")], key=str
+    )
+    assert [r["doc_id"] for r in docs.collect() if r["text"].startswith(long)] == [6]
