@@ -247,3 +247,38 @@ def test_copies_are_told_apart_by_row(spark):
         [(2, "delivered twice"), (None, "no id"), (4, "one id"), (3, "two texts"), (5, "has letters"), (7, "its own text")], key=str
     )
     assert [r["doc_id"] for r in docs.collect() if r["text"].startswith(long)] == [6]
+
+
+def test_private_data_in_more_formats(spark):
+    # Made up for the test: none of these numbers, addresses or people is real.
+    private = [
+        "(555) 123-4567", "555-123-4567", "555.123.4567", "030 1234567", "06 12 34 56 78", "3782 822463 10005", "378282246310005",
+        "2001:db8:0:1::7", "2A00:1450:4001:81b:0:0:0:200e", "fe80::1",
+    ]
+    plain = ["12:30:45", "std::abs", "2.234.567.8901", "2024-01-02 10:20:30", "face::add", "aa:bb:cc:dd:ee:ff"]
+    rows = [(i, f"See {x}, then go") for i, x in enumerate(private + plain)]
+    rows += [(100, "Call +1 555 123 4567 or (555) 123-4567"), (101, "From 2001:db8::a:1 or 2001:0DB8:0:0:0:0:a:1 today")]
+    text = {r["doc_id"]: r["text"] for r in replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for i, x in enumerate(private):
+        assert x not in text[i] and text[i].startswith("See ") and text[i].endswith(", then go"), text[i]
+        assert ":" in x or re.sub("[0-9]", "0", text[i]) == re.sub("[0-9]", "0", rows[i][1])
+    assert [text[i] for i in range(len(private), len(private + plain))] == [f"See {x}, then go" for x in plain]
+    one, other = re.fullmatch(r"Call \+1 (.*) or (.*)", text[100]).groups()
+    assert re.sub(r"\D", "", one) == re.sub(r"\D", "", other) != "5551234567"
+    one, other = re.fullmatch(r"From (\S+) or (\S+) today", text[101]).groups()
+    assert one == other
+
+
+def test_names_stay_consistent_within_a_text(spark):
+    # Made up for the test: none of these people is real.
+    rows = [
+        (1, "Frau Anna Schmidt kam. Frau Schmidt ging. Dann rief Anna Schmidt an, und Schmidt's Hund auch; Schmidtchen nicht."),
+        (2, "Anna Schmidt is not known here"), (3, "Mrs Anna McDonald and Mr Peter O'Brien met; Peter left."),
+    ]
+    text = {r["doc_id"]: r["text"] for r in replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    first, last = re.match(r"Frau (\w+) (\w+) kam", text[1]).groups()
+    assert {first, last}.isdisjoint({"Anna", "Schmidt"})
+    assert text[1] == rows[0][1].replace("Anna", first).replace("Schmidtchen", "-").replace("Schmidt", last).replace("-", "Schmidtchen")
+    assert text[2] == rows[1][1]
+    peter = re.fullmatch(r"Mrs (\w+) \w+ and Mr (\w+) \w+ met; (\w+) left\.", text[3]).groups()
+    assert peter[0] == first and peter[1] == peter[2] != "Peter"
