@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.language_id import held_out
-from clickmart.llm.letters import SPACE, word_codes
+from clickmart.llm.letters import SPACE, masked_word_codes, word_codes
 from clickmart.llm.shared import rows_with_ids
 from clickmart.sources.warehouse import cut_lineage, scratch_root
 
@@ -29,15 +29,11 @@ THRESHOLD = 0.7
 #: Most labelled rows of each class that terms and the curve are learnt from.
 SAMPLE_PER_CLASS = 8000
 LEAST_LENGTH = 4
-#: Shorter terms are matched exactly: one edit makes too many other words of them.
-LEAST_FUZZY_LENGTH = 5
 LEAST_SHARE = 0.003
 LEAST_TEXTS = 4
 LEAST_ODDS = 100
 #: A term stands after different words; a word that toxic texts only share by copying does not.
 LEAST_CONTEXTS = 0.3
-#: A term with more ordinary words than this one edit away is matched exactly.
-MOST_LOOK_ALIKES = 2
 MISSPELLED = 0.7
 QUOTED = 0.2
 CONTEXT_LETTERS = 40
@@ -51,7 +47,7 @@ QUOTES = frozenset("\"“”„«»‹›")
 
 @dataclass
 class TermAutomaton:
-    """Recognises the terms and, for longer ones, every word one edit away with the same first letter."""
+    """Recognises the terms and every word one edit away."""
 
     terms: list[str]
     steps: np.ndarray = field(init=False)
@@ -75,13 +71,13 @@ class TermAutomaton:
 
         def close(state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
             """Add what a letter missing from the text leads to; an exact position makes its edited twin needless."""
-            state |= {(child, 1) for node, edits in state if node and not edits for child in children[node].values()}
+            state |= {(child, 1) for node, edits in state if not edits for child in children[node].values()}
             return frozenset(s for s in state if s[1] == 0 or (s[0], 0) not in state)
 
         def step(state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
             after = {(children[node][letter], edits) for node, edits in state if letter in children[node]}
             for node, edits in state:
-                if node and not edits:
+                if not edits:
                     after |= {(node, 1), *((child, 1) for child in children[node].values())}
             return close(after)
 
@@ -100,7 +96,6 @@ class TermAutomaton:
         self.term_of, self.edits_of = np.full(len(found), -1), np.zeros(len(found), dtype=np.int64)
         for state, number in found.items():
             hits = sorted((edits, ends[node]) for node, edits in state if node in ends)
-            hits = [h for h in hits if not h[0] or len(self.terms[h[1]]) >= LEAST_FUZZY_LENGTH]
             if hits:
                 self.edits_of[number], self.term_of[number] = hits[0]
 
@@ -134,26 +129,29 @@ class TermAutomaton:
 class ToxicityModel:
     """Terms with weights, what is not a misspelling of them, and the curve from evidence to score.
 
-    ``ordinary`` holds words of clean texts that are one edit from a term, and
-    ``exact`` the numbers of terms that have many of those.
+    ``ordinary`` holds words of clean texts that are one edit from a term.
     """
 
     automaton: TermAutomaton
     weights: np.ndarray
     ordinary: frozenset[str]
-    exact: frozenset[int]
     slope: float = 1.0
     offset: float = 0.0
 
     def evidence(self, text: str) -> float:
         """Summed weight of the terms in a text, less for misspelled and for quoted ones."""
-        codes = word_codes(text)
-        total = 0.0
-        for start, end, term, edits in zip(*(x.tolist() for x in self.automaton.matches(codes))):
-            if edits and (term in self.exact or "".join(map(chr, codes[start:end].tolist())) in self.ordinary):
-                continue
-            weight = self.weights[term] * (MISSPELLED if edits else 1.0)
-            total += weight * (QUOTED if self._is_quoted(text, codes, start, end) else 1.0)
+        plain = word_codes(text)
+        total, counted = 0.0, []
+        for codes in (plain, masked_word_codes(text)):
+            for start, end, term, edits in zip(*(x.tolist() for x in self.automaton.matches(codes))):
+                if edits and "".join(map(chr, codes[start:end].tolist())) in self.ordinary:
+                    continue
+                if codes is not plain and any(start < b and a < end for a, b in counted):
+                    continue  # its letters alone are a term
+                if codes is plain:
+                    counted.append((start, end))
+                weight = self.weights[term] * (MISSPELLED if edits else 1.0)
+                total += weight * (QUOTED if self._is_quoted(text, plain, start, end) else 1.0)
         return float(np.log1p(total))
 
     @staticmethod
@@ -174,7 +172,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = set("".join(map(chr, word_codes(text or "").tolist())).split())
+            both = np.concatenate((word_codes(text or ""), [SPACE], masked_word_codes(text or "")))
+            words = set("".join(map(chr, both.tolist())).split())
             (toxic if label else clean).update(word for word in words if len(word) >= LEAST_LENGTH - 1)
     words = [*(toxic.keys() | clean.keys())]
     yield pa.RecordBatch.from_arrays(
@@ -214,7 +213,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
     words = cut_lineage(words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), f"{work}/words")
     odds = ((F.col("toxic") + 0.1) / (n_toxic + 1)) / ((F.col("clean") + 0.1) / (n_clean + 1))
     # Each is in LEAST_SHARE of the toxic texts, so their number is bounded by a text's words over that share.
-    likely = words.where(F.length("word") >= LEAST_LENGTH).where(
+    likely = words.where(F.length("word") >= LEAST_LENGTH).where(F.col("word").rlike(r"^\p{L}+$")).where(
         (F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * n_toxic)) & (odds >= LEAST_ODDS)
     )
     likely = {r["word"]: (r["toxic"], r["weight"]) for r in likely.select("*", F.log(odds).alias("weight")).collect()}
@@ -235,17 +234,15 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
 
     def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = "\n".join(batch.column("word").to_pylist())
-            starts, ends, found, edits = automaton.matches(word_codes(text))
-            words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-            both = pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(found, pa.int64())], ["word", "term"])
-            yield both.filter(pa.array(edits > 0))
+            text = " ".join(batch.column("word").to_pylist())
+            starts, ends, _, edits = automaton.matches(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"))
+            words = [text[a:b] for a, b, n in zip(starts.tolist(), ends.tolist(), edits.tolist()) if n]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"])
 
     # At most the words that are one edit away from a term.
-    near = words.where("clean > 0").select("word").mapInArrow(look_alikes, "word string, term long").collect()
-    crowded = [term for term, n in Counter(r["term"] for r in near).items() if n > MOST_LOOK_ALIKES]
+    near = words.where("clean > 0").select("word").mapInArrow(look_alikes, "word string").collect()
     weights = np.array([likely[word][1] for word in terms])
-    model = ToxicityModel(automaton, weights, frozenset(r["word"] for r in near), frozenset(crowded))
+    model = ToxicityModel(automaton, weights, frozenset(r["word"] for r in near))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

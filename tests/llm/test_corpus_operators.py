@@ -173,10 +173,11 @@ def test_languages_of_unseen_texts(spark):
 
 def test_misspelled_and_quoted_terms():
     automaton = toxicity.TermAutomaton(["idiot", "scum", "worthless"])
-    model = toxicity.ToxicityModel(automaton, np.full(3, 5.0), frozenset(), frozenset())
-    for text in ("You idiot", "you IDIOTT", "you idot", "worthles thing"):
+    model = toxicity.ToxicityModel(automaton, np.full(3, 5.0), frozenset({"scam", "cum"}))
+    for text in ("You idiot", "you IDIOTT", "you idot", "worthles thing", "diot", "odiot", "id1ot", "w*rthless", "5cum", "scumm"):
         assert model.evidence(text) > 1, text
-    assert model.evidence("you scam, patriot, diot") == 0
+    assert model.evidence("you scam, patriot") == 0
+    assert model.evidence("idiot's") == model.evidence("idiot")
     assert model.evidence('He wrote "idiot" on it') < model.evidence("Go on it, idiot")
 
 
