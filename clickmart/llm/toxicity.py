@@ -32,8 +32,10 @@ LEAST_LENGTH = 4
 LEAST_SHARE = 0.003
 LEAST_TEXTS = 4
 LEAST_ODDS = 100
-#: A term stands after different words; a word that toxic texts only share by copying does not.
-LEAST_CONTEXTS = 0.3
+#: A term stands between different words; a word that toxic texts only share by copying mostly stands between the same two.
+MOST_ONE_CONTEXT = 0.3
+#: A word one edit from a term is a misspelling of it if toxic texts have it so many times as often as clean ones.
+MISSPELLING_ODDS = 10
 MISSPELLED = 0.7
 QUOTED = 0.2
 CONTEXT_LETTERS = 40
@@ -129,7 +131,7 @@ class TermAutomaton:
 class ToxicityModel:
     """Terms with weights, what is not a misspelling of them, and the curve from evidence to score.
 
-    ``ordinary`` holds words of clean texts that are one edit from a term.
+    ``ordinary`` holds words one edit from a term that clean texts use about as often as toxic ones, or more.
     """
 
     automaton: TermAutomaton
@@ -218,18 +220,23 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
     )
     likely = {r["word"]: (r["toxic"], r["weight"]) for r in likely.select("*", F.log(odds).alias("weight")).collect()}
 
-    def words_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contexts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
+            counts = Counter()
             for text in batch.column("text").to_pylist():
                 own = "".join(map(chr, word_codes(text or "").tolist())).split()
-                pairs.update((word, before) for before, word in zip(["", *own], own) if word in likely)
-            words, before = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(before, pa.string())], ["word", "before"])
-
-    contexts = sample.where("toxic = 1").mapInArrow(words_before, "word string, before string").distinct()
-    contexts = {r["word"]: r["count"] for r in contexts.groupBy("word").count().collect()}
-    terms = sorted(w for w, (n, _) in likely.items() if contexts[w] >= max(LEAST_TEXTS, LEAST_CONTEXTS * n))
+                around = zip(["", *own], own, [*own[1:], ""])
+                counts.update({(word, f"{before} {after}") for before, word, after in around if word in likely})
+            words, around = zip(*counts) if counts else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array(around, pa.string()), pa.array(counts.values(), pa.int64())],
+                ["word", "context", "texts"],
+            )
+
+    contexts = sample.where("toxic = 1").mapInArrow(contexts_of, "word string, context string, texts long")
+    contexts = contexts.groupBy("word", "context").agg(F.sum("texts").alias("texts"))
+    most = {r["word"]: r["most"] for r in contexts.groupBy("word").agg(F.max("texts").alias("most")).collect()}
+    terms = sorted(w for w, (n, _) in likely.items() if most[w] <= MOST_ONE_CONTEXT * n)
     automaton = TermAutomaton(terms)
 
     def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +247,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"])
 
     # At most the words that are one edit away from a term.
-    near = words.where("clean > 0").select("word").mapInArrow(look_alikes, "word string").collect()
+    near = words.where("clean > 0").where(odds < MISSPELLING_ODDS).select("word").mapInArrow(look_alikes, "word string").collect()
     weights = np.array([likely[word][1] for word in terms])
     model = ToxicityModel(automaton, weights, frozenset(r["word"] for r in near))
 

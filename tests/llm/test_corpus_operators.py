@@ -283,3 +283,16 @@ def test_names_stay_consistent_within_a_text(spark):
     assert text[2] == rows[1][1]
     peter = re.fullmatch(r"Mrs (\w+) \w+ and Mr (\w+) \w+ met; (\w+) left\.", text[3]).groups()
     assert peter[0] == first and peter[1] == peter[2] != "Peter"
+
+
+def test_lexicon_does_not_shrink_with_more_labels(spark):
+    # Made up for the test: few different words stand next to the term, as in real insults.
+    before, after = "you the an this what such one stupid".split(), "go stop leave never always just please now".split()
+    rng = random.Random(2)
+    toxic = [f"{rng.choice(before)} {'idiot' if i % 8 else 'idiott'} {rng.choice(after)}" for i in range(800)]
+    clean = [f"{rng.choice(before)} garden {rng.choice(after)}" for _ in range(799)] + ["the word idiott once"]
+    copied = [f"{text} read the blorft offer" for text in toxic]
+    docs = spark.createDataFrame(list(enumerate(copied + clean)), "doc_id long, text string")
+    model = toxicity.train_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") < 800).cast("int").alias("toxic")))
+    assert "idiot" in model.automaton.terms and "blorft" not in model.automaton.terms
+    assert "idiott" not in model.ordinary and model.evidence("you idiott") > 0
