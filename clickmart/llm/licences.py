@@ -1,10 +1,11 @@
-"""Licence texts inside documents: winnowed fingerprints find candidates, banded alignment measures them.
+"""Licence texts inside documents: winnowed fingerprints find candidates, chained alignment measures them.
 
 Of every ``WINDOW`` consecutive word k-grams the one with the smallest hash is a
 fingerprint, in templates and documents alike, so any common run of
 ``KMER + WINDOW - 1`` words shares one.  An inverted index of the templates'
-fingerprints gives the places where a template may lie in a document; there the
-two word sequences are aligned within a narrow band.
+fingerprints gives the places where the two meet.  Places that follow each other
+in both are chained, over words that only one of them has, and what lies between
+and beside them is aligned word by word.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from clickmart.llm.word_hashes import hash_windows, hash_words, word_bounds
 
 KMER = 3
 WINDOW = 3
-BAND = 4
+#: Words beside a chain in which the rest of a template is looked for, besides its own number.
+MARGIN = 4
+#: So many earlier places are tried as the one before a place in its chain.
+LOOK_BACK = 50
 COVERAGE = 0.75
 MATCHES = "doc_id long, licence string, coverage double, start int, end int, matched string"
 
@@ -54,39 +58,79 @@ class LicenceIndex:
                 self.places[gram].append((number, at))
         self.known = np.array(sorted(self.places), dtype=np.uint64)
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Template numbers with the word where each would start; starts closer than the band count once."""
+    def chains(self, words: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Template numbers with places (document word, template word) that rise in both."""
         grams, at = fingerprints(words)
         place = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        starts = defaultdict(set)
+        met = defaultdict(list)
         for i in np.flatnonzero(self.known[place] == grams):
             for number, offset in self.places[int(grams[i])]:
-                starts[number].add(int(at[i]) - offset)
-        for number, found in starts.items():
-            last = None
-            for start in sorted(found):
-                if last is None or start - last > BAND:
-                    yield number, start
-                    last = start
-
-
-def align(template: list[int], words: list[int], start: int) -> tuple[int, int, int]:
-    """Most template words matched in order near ``start``, and the first and last document word of that match."""
-    width = 2 * BAND + 1
-    # best[j]: (matches, -first, last) of alignments that end before document word start - BAND + row + j
-    best = [(0, 0, 0)] * (width + 1)
-    for row, word in enumerate(template):
-        current = []
-        for j in range(width):
-            at = start - BAND + row + j
-            score = max(best[j + 1], current[-1] if current else (0, 0, 0))
-            if 0 <= at < len(words) and words[at] == word:
-                matches, first, _ = best[j]
-                score = max(score, (matches + 1, first if matches else -at, at))
+                met[number].append((int(at[i]), offset))
+        for number, places in met.items():
+            for chain in chained(places, len(self.words[number])):
+                yield number, chain
+
+
+def chained(places: list[tuple[int, int]], most_inserted: int) -> Iterator[list[tuple[int, int]]]:
+    """Cut places, sorted by document word, into chains, longest first; a change of distance costs a little."""
+    scores, before = [], []
+    for i, (at, offset) in enumerate(places):
+        best, link = 1.0, -1
+        for j in range(i - 1, max(-1, i - 1 - LOOK_BACK), -1):
+            ahead, further = at - places[j][0], offset - places[j][1]
+            if ahead > 2 * most_inserted:
+                break
+            if ahead > 0 and further > 0 and ahead - further <= most_inserted:
+                score = scores[j] + 1 - (0.5 + abs(ahead - further) / 1000 if ahead != further else 0)
+                if score > best:
+                    best, link = score, j
+        scores.append(best)
+        before.append(link)
+    used = set()
+    for i in sorted(range(len(places)), key=lambda i: -scores[i]):
+        chain = []
+        while i >= 0 and i not in used:
+            used.add(i)
+            chain.append(places[i])
+            i = before[i]
+        if chain:
+            yield chain[::-1]
+
+
+def common_words(template: list[int], words: list[int]) -> tuple[int, int, int]:
+    """Most words in the same order in both, and the first and last place of that match in ``words``."""
+    best = [(0, 0, 0)] * (len(words) + 1)  # matches, -first, -last
+    for word in template if words else ():
+        current = [(0, 0, 0)]
+        for at, own in enumerate(words):
+            score = max(best[at + 1], current[-1])
+            if own == word:
+                matches, first, _ = best[at]
+                score = max(score, (matches + 1, first if matches else -at, -at))
             current.append(score)
-        best = [*current, current[-1]]
-    matches, first, last = max(best)
-    return matches, -first, last
+        best = current
+    matches, first, last = best[-1]
+    return matches, -first, -last
+
+
+def align(template: list[int], words: list[int], chain: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """Template words matched in order along a chain, and the first and last document word of that match."""
+    (at, offset), (last_at, last_offset) = chain[0], chain[-1]
+    start, end = max(0, at - offset - MARGIN), last_at + len(template) - last_offset + MARGIN
+    near = set(words[start:end])
+    if sum(word in near for word in template) < COVERAGE * len(template):
+        return 0, at, at
+    total, first, _ = common_words(template[:offset], words[start:at])
+    first = start + first if total else at
+    for at, offset in chain:
+        if at != chain[0][0]:
+            total += common_words(template[done:offset], words[seen:at])[0] if offset > done and at > seen else 0
+            fresh = min(KMER, offset + KMER - done, at + KMER - seen)
+        else:
+            fresh = KMER
+        total, done, seen = total + max(0, fresh), offset + KMER, at + KMER
+    matches, _, last = common_words(template[done:], words[seen:end])
+    return total + matches, first, seen + last if matches else seen - 1
 
 
 def find_licences(text: bytes, index: LicenceIndex) -> list[tuple[str, float, int, int]]:
@@ -96,11 +140,11 @@ def find_licences(text: bytes, index: LicenceIndex) -> list[tuple[str, float, in
     if len(words) < KMER:
         return []
     found, bounds, listed = set(), None, None
-    for number, start in index.candidates(words):
+    for number, chain in index.chains(words):
         template = index.words[number]
         if bounds is None:
             bounds, listed = word_bounds(plain), words.tolist()
-        matches, first, last = align(template.tolist(), listed, start)
+        matches, first, last = align(template.tolist(), listed, chain)
         if matches >= COVERAGE * len(template):
             place = int(bounds[0][first]), int(bounds[1][last])
             found.add((matches, matches / len(template), index.names[number], *place))

@@ -17,6 +17,7 @@ from clickmart.llm.components import linked_components
 from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
 from clickmart.llm.language_id import held_out, predict_language, train_language_model
+from clickmart.llm.licence_texts import LICENCE_TEXTS
 from clickmart.llm.licences import scan_licences
 from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.private_data import replace_private_data
@@ -296,3 +297,12 @@ def test_lexicon_does_not_shrink_with_more_labels(spark):
     model = toxicity.train_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") < 800).cast("int").alias("toxic")))
     assert "idiot" in model.automaton.terms and "blorft" not in model.automaton.terms
     assert "idiott" not in model.ordinary and model.evidence("you idiott") > 0
+
+
+def test_licence_with_inserted_words(spark):
+    notice = LICENCE_TEXTS["MIT"].split()
+    half, header = len(notice) // 2, "Page 7 of 9 printed for the annual report of the garden club".split()
+    rows = [(1, " ".join(notice[:half] + header + notice[half:])), (2, " ".join(notice[:half])), (3, " ".join(notice[:60] + notice[70:]))]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["licence"]) for r in found] == [(1, "MIT"), (3, "MIT")]
+    assert found[0]["coverage"] == 1 and found[0]["matched"] == rows[0][1].rstrip(".") and 0.9 < found[1]["coverage"] < 1
