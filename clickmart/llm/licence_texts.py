@@ -1,5 +1,26 @@
 """Wording of common licences and licence notices, as their publishers give it."""
 
+
+def _gnu_notice(work: str, licence: str, version: str) -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} "
+        f"License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+        f"option) any later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    )
+
+
+#: Name, kind of work, licence and version of the GNU licences.
+_GNU = [
+    ("GPL-2.0", "program", "General Public", "2"),
+    ("GPL-3.0", "program", "General Public", "3"),
+    ("LGPL-2.0", "library", "Library General Public", "2"),
+    ("LGPL-2.1", "library", "Lesser General Public", "2.1"),
+    ("LGPL-3.0", "program", "Lesser General Public", "3"),
+    ("AGPL-3.0", "program", "Affero General Public", "3"),
+]
+_CREATIVE_COMMONS = [(kind, version) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")]
+
 LICENCE_TEXTS = {
     "Apache-2.0 reference": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": (
@@ -33,18 +54,42 @@ LICENCE_TEXTS = {
         "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
         "provided with the distribution."
     ),
-    "GPL-3.0 reference": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 notice": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
-        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
-    ),
     "MPL-2.0 notice": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
-    "CC-BY-4.0 reference": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 reference": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0 reference": "Licensed under CC BY-NC 4.0.",
+    "CC0-1.0 notice": (
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+        "related or neighboring rights to this work."
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means."
+    ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely"
+    ),
+}
+LICENCE_TEXTS["BSD-3-Clause"] = LICENCE_TEXTS["BSD-2-Clause"] + (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+#: Words that must stand together in a match, since without them it is another licence.
+TELLING_WORDS = {
+    "Apache-2.0 reference": ["apache", "version 2"],
+    "Apache-2.0 notice": ["apache", "version 2"],
+    "BSD-3-Clause": ["endorse or promote"],
+    "MPL-2.0 notice": ["mozilla public", "2 0"],
+    "CC0-1.0 notice": ["has waived all copyright"],
 }
+for _name, _work, _licence, _version in _GNU:
+    LICENCE_TEXTS[f"{_name} notice"] = _gnu_notice(_work, _licence, _version)
+    LICENCE_TEXTS[f"{_name} reference"] = f"This work is licensed under the GNU {_licence} License, version {_version}."
+    for _form in ("notice", "reference"):
+        TELLING_WORDS[f"{_name} {_form}"] = [f"gnu {_licence.lower()}", f"version {_version.replace('.', ' ')}"]
+for _kind, _version in _CREATIVE_COMMONS:
+    LICENCE_TEXTS[f"CC-{_kind}-{_version} reference"] = f"Licensed under CC {_kind} {_version}."
+    TELLING_WORDS[f"CC-{_kind}-{_version} reference"] = [f"cc {_kind} {_version}".lower().replace("-", " ").replace(".", " ")]

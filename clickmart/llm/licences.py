@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.licence_texts import LICENCE_TEXTS
+from clickmart.llm.licence_texts import LICENCE_TEXTS, TELLING_WORDS
 from clickmart.llm.repeated_passages import sliding_minimum
 from clickmart.llm.word_hashes import hash_windows, hash_words, word_bounds
 
@@ -147,7 +147,9 @@ def find_licences(text: bytes, index: LicenceIndex) -> list[tuple[str, float, in
         matches, first, last = align(template.tolist(), listed, chain)
         if matches >= COVERAGE * len(template):
             place = int(bounds[0][first]), int(bounds[1][last])
-            found.add((matches, matches / len(template), index.names[number], *place))
+            there = b" %s " % b" ".join(plain[slice(*place)].split())
+            if all(f" {told} ".encode() in there for told in TELLING_WORDS.get(index.names[number], ())):
+                found.add((matches, matches / len(template), index.names[number], *place))
     # Templates share wording: of matches that overlap, the one with most words is the licence that is there.
     chosen: list[tuple[str, float, int, int]] = []
     for _, coverage, name, a, b in sorted(found, reverse=True):

@@ -306,3 +306,12 @@ def test_licence_with_inserted_words(spark):
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["licence"]) for r in found] == [(1, "MIT"), (3, "MIT")]
     assert found[0]["coverage"] == 1 and found[0]["matched"] == rows[0][1].rstrip(".") and 0.9 < found[1]["coverage"] < 1
+
+
+def test_similar_licences_are_told_apart(spark):
+    names = list(LICENCE_TEXTS)
+    rows = [(i, f"Before. {LICENCE_TEXTS[name]} After.") for i, name in enumerate(names)]
+    rows += [(1000, "Licensed under the Apache License, Version 1.1."), (1001, LICENCE_TEXTS["GPL-3.0 notice"].replace("version 3", "version 9"))]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == list(enumerate(names))
+    assert {"GPL-2.0 notice", "LGPL-2.1 notice", "AGPL-3.0 notice", "BSD-3-Clause", "CC0-1.0 notice"} <= set(names)
