@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import encode_and_decode, tokenizer_file
 from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
+from clickmart.llm.embedding_whitening import whiten_embeddings
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
 from clickmart.llm.language_id import identify_languages
 from clickmart.llm.licences import scan_licences
@@ -51,6 +52,26 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicate_groups(read_table(spark, folder, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 uncorrelated components of variance one, a row for each."""
+    whitened = whiten_embeddings(read_table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    return whitened.select(
+        "vec_id",
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode(F.arrays_zip("whitened", "explained")),
+        "identity_error",
+    ).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        "n",
+        "deviation",
+        "col.whitened",
+        "col.explained",
+        "identity_error",
+    )
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     coded = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
