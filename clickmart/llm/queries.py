@@ -15,6 +15,7 @@ from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.private_data import replace_private_data
 from clickmart.llm.repeated_passages import remove_repeated_passages
+from clickmart.llm.text_scores import score_texts
 from clickmart.llm.toxicity import rate_toxicity
 from clickmart.sources.tables import read_table
 
@@ -97,3 +98,10 @@ def documents_without_private_data(spark: SparkSession, folder: str) -> DataFram
 def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence text inside a document, with how much of it is there and where."""
     return scan_licences(read_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a model of the six in seven that are not held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = score_texts(read_table(spark, folder, "documents"), learnt=~held_out)
+    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), *[c for c in scores.columns if c not in ("doc_id", "learnt")])
