@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,28 +99,20 @@ def funnel_counts(path: Column | str) -> list[Column]:
     ]
 
 
-# Veltkamp's splitting constant for doubles (2**27 + 1).
-_SPLIT = 134217729.0
-
-
 def round_half_even(value: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, halves to even on its exact binary value.
-
-    ``round(1/16, 3)`` gives 0.062, ``round(203/400, 3)`` gives 0.507 (the double
-    lies just below the half) and ``round(1/80, 3)`` gives 0.013 (just above),
-    exactly as Python's ``round``.  The scaled value ``p = x * 10**digits`` is
-    rounded to nearest; only when ``p`` is exactly a half does the rounding error
-    of the multiplication decide.  That error is computed exactly with Dekker's
-    product (Veltkamp's split), so everything stays a built-in expression.
+    """Round to ``digits`` decimals: scale as a double, round to a whole number with halves to even, scale back.
+
+    1/16 gives 0.062 and 1/80 gives 0.012 at three decimals.
     """
-    x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    scale = float(10**digits)
-    p = x * F.lit(scale)
-    c = F.lit(_SPLIT) * x
-    hi = c - (c - x)
-    lo = x - hi
-    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
-    tie = (p - F.floor(p)) == 0.5
-    rounded = F.when(tie & (err > 0), F.ceil(p)).when(tie & (err < 0), F.floor(p)).otherwise(F.rint(p))
-    # Beyond 2**52 every double is a whole number already.
-    return F.when(F.abs(p) >= F.lit(2.0**52), x).otherwise(rounded.cast("double") / F.lit(scale))
+    scale = F.lit(float(10**digits))
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
+
+
+def trimmed(text: Column | str) -> Column:
+    """``text`` without Unicode white space at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """``text`` with A-Z in lower case and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -13,11 +13,13 @@ from clickmart.functions.columns import (
     CART_PATH,
     CONFIRMATION_PATH,
     PAYMENT_PATH,
+    ascii_lower,
     funnel_counts,
     is_product,
     page_stage,
     product_label,
     round_half_even,
+    trimmed,
     utc_day,
 )
 from clickmart.operators.attribution import session_confirmations
@@ -176,16 +178,16 @@ def orphan_events(m: MartInputs) -> DataFrame:
 
 # Browser families named in the per-browser dashboards; other browsers are grouped.
 BROWSER_FAMILIES = ["Chrome", "Firefox", "InternetExplorer", "Safari"]
-OTHER_BROWSER = "Other"
+OTHER = "other"
 PHONE_DEVICE_TYPE = "Mobile"
 
 
 def browser_family(name: F.Column | str) -> F.Column:
-    """The browser family of a raw browser name: trimmed, case-insensitive, else 'Other'."""
-    n = F.lower(F.trim(F.col(name) if isinstance(name, str) else name))
-    out = F.lit(OTHER_BROWSER)
+    """The browser family of a raw browser name, whatever the case of A-Z and the white space around it, else 'other'."""
+    folded = ascii_lower(trimmed(name))
+    out = F.lit(OTHER)
     for family in reversed(BROWSER_FAMILIES):
-        out = F.when(n == family.lower(), F.lit(family)).otherwise(out)
+        out = F.when(folded == family.lower(), F.lit(family)).otherwise(out)
     return out
 
 
@@ -211,7 +213,7 @@ def funnel_by_browser_family(m: MartInputs) -> DataFrame:
 
 def _platforms(m: MartInputs) -> DataFrame:
     """Each session's platform: phone or other device."""
-    platform = F.when(F.col("device_type") == PHONE_DEVICE_TYPE, "phone").otherwise("other")
+    platform = F.when(ascii_lower(trimmed("device_type")) == PHONE_DEVICE_TYPE.lower(), "phone").otherwise(OTHER)
     return m.device.select("click_id", platform.alias("platform"))
 
 
@@ -222,6 +224,14 @@ def purchases_by_browser_family(m: MartInputs) -> DataFrame:
         .join(_platforms(m), "click_id")
         .groupBy("dt_hour", "page_url_path", "browser_family", "platform")
         .agg(F.sum("weight").cast("bigint").alias("purchase_cnt"))
+        .select(
+            "dt_hour",
+            "page_url_path",
+            product_label("page_url_path").alias("product"),
+            "browser_family",
+            "platform",
+            "purchase_cnt",
+        )
     )
 
 

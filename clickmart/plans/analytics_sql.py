@@ -103,7 +103,7 @@ FROM purchases p JOIN de ON de.click_id = p.click_id GROUP BY 1, 2"""
 
 LEAD_RATIO_SQL = (
     CURRENT_ROWS_SQL
-    + f"""SELECT *, CASE WHEN product_page > 0 THEN round_even(confirm_page / product_page, 2) END AS lead_ratio
+    + f"""SELECT *, CASE WHEN product_page > 0 THEN round_even(confirm_page / product_page * 100, 0) / 100 END AS lead_ratio
 FROM (SELECT dt_hour, browser_name, de.device_type, {_FUNNEL}
       FROM views v JOIN de ON de.click_id = v.click_id GROUP BY dt_hour, browser_name, de.device_type)"""
 )
@@ -117,9 +117,10 @@ UNION ALL SELECT 'view_without_device', count(*) FROM views WHERE click_id NOT I
 UNION ALL SELECT 'view_without_geo', count(*) FROM views WHERE click_id NOT IN (SELECT click_id FROM ge)"""
 )
 
-_FAMILY_AND_PLATFORM = """CASE lower(trim(browser_name)) WHEN 'chrome' THEN 'Chrome' WHEN 'firefox' THEN 'Firefox'
-    WHEN 'internetexplorer' THEN 'InternetExplorer' WHEN 'safari' THEN 'Safari' ELSE 'Other' END AS browser_family,
-  CASE WHEN device_type = 'Mobile' THEN 'phone' ELSE 'other' END AS platform"""
+_FOLDED = "translate(regexp_replace({}, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FAMILY_AND_PLATFORM = f"""CASE {_FOLDED.format("browser_name")} WHEN 'chrome' THEN 'Chrome' WHEN 'firefox' THEN 'Firefox'
+    WHEN 'internetexplorer' THEN 'InternetExplorer' WHEN 'safari' THEN 'Safari' ELSE 'other' END AS browser_family,
+  CASE WHEN {_FOLDED.format("device_type")} = 'mobile' THEN 'phone' ELSE 'other' END AS platform"""
 
 FUNNEL_BY_BROWSER_FAMILY_SQL = (
     CURRENT_ROWS_SQL
@@ -129,8 +130,9 @@ FROM views v JOIN de ON de.click_id = v.click_id GROUP BY 1, 2, 3"""
 
 PURCHASES_BY_BROWSER_FAMILY_SQL = (
     CURRENT_ROWS_SQL
-    + f"""SELECT p.dt_hour, p.page_url_path, {_FAMILY_AND_PLATFORM}, count(*) AS purchase_cnt
-FROM purchases p JOIN de ON de.click_id = p.click_id GROUP BY 1, 2, 3, 4"""
+    + f"""SELECT p.dt_hour, p.page_url_path, replace(p.page_url_path, '/product_', '') AS product, {_FAMILY_AND_PLATFORM},
+  count(*) AS purchase_cnt
+FROM purchases p JOIN de ON de.click_id = p.click_id GROUP BY 1, 2, 3, 4, 5"""
 )
 
 TOP_PAGES_BY_BROWSER_FAMILY_SQL = f"""SELECT page_url_path, {_FAMILY_AND_PLATFORM},

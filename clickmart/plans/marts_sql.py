@@ -91,7 +91,7 @@ USERS_SEGMENT_SQL = (
 counted AS (SELECT v.utm_source, de.user_custom_id FROM views v JOIN de ON de.click_id = v.click_id),
 total AS (SELECT count(DISTINCT user_custom_id) AS user_total_cnt FROM counted)
 SELECT utm_source, count(DISTINCT user_custom_id) AS user_cnt, any_value(user_total_cnt) AS user_total_cnt,
-       round_even(count(DISTINCT user_custom_id) / any_value(user_total_cnt), 3) AS share
+       round_even(count(DISTINCT user_custom_id) / any_value(user_total_cnt) * 1000, 0) / 1000 AS share
 FROM counted, total GROUP BY utm_source"""
 )
 

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.plans import marts
-from clickmart.schemas import EVENT_TABLES, MART_NAMES, MART_SCHEMAS, MART_SORT_KEYS, raw_schema, store_schema
+from clickmart.schemas import EVENT_TABLES, KEYS, MART_NAMES, MART_SCHEMAS, MART_SORT_KEYS, raw_schema, store_schema
 from clickmart.operators.latest import current_rows
 from clickmart.sources import landing
-from clickmart.sources.archives import expand_archives
+from clickmart.sources.archives import expand_archives, list_archives
 from clickmart.sources.tables import EventStores
 from clickmart.sources.warehouse import Manifest, TableStore, conform, new_segment, read_segments
 
@@ -123,8 +123,20 @@ def _run_all(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
     return {name: future.result() for name, future in futures.items()}
 
 
+def stage_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Read the landing lines once and keep them by target table, so later steps read only what they need."""
+    path = f"{wh.root}/_staging/{uuid.uuid4().hex}/lines"
+    landing.prepared(lines).write.mode("errorifexists").partitionBy("target_table").parquet(path)
+    return wh.spark.read.schema(f"{LINE_SCHEMA}, blank boolean, target_table string").parquet(path)
+
+
 def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
-    """Type a landing snapshot and publish it as the new RAW snapshot.
+    """Type a landing snapshot and publish it as the new RAW snapshot (see :func:`load_staged`)."""
+    return load_staged(wh, stage_lines(wh, lines))
+
+
+def load_staged(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
+    """Publish lines from :func:`stage_lines` as the new RAW snapshot.
 
     Each table's lines are parsed once and staged with their verdicts (the four
     tables concurrently); the quarantine of bad lines, the per-member load
@@ -156,7 +168,7 @@ def load_snapshot(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
 
     # Every line of a rejected member, kept with the snapshot so it can be loaded once fixed.
     rejected_path = new_segment(f"{folder}/rejected_lines", "snapshot")
-    rejected_lines = lines.join(rejected, ["archive_path", "member_name"], "left_semi")
+    rejected_lines = lines.select("archive_path", "member_name", "line_no", "line").join(rejected, ["archive_path", "member_name"], "left_semi")
     conform(rejected_lines, LINE_SCHEMA).write.mode("errorifexists").parquet(rejected_path)
     entries["rejected_lines"] = [rejected_path]
 
@@ -319,8 +331,9 @@ def run_snapshot(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime | None
     A failing load raises before any store or mart changes; a failing promotion
     stops the refresh.
     """
+    lines = stage_lines(wh, lines)
     load_time = load_time or snapshot_load_time(lines)
-    load_snapshot(wh, lines)
+    load_staged(wh, lines)
     for table in EVENT_TABLES:
         promote(wh, table, load_time)
     return refresh_marts(wh, wh.stores())
@@ -332,4 +345,31 @@ def run_archives(wh: Warehouse, archives: str, load_time: _dt.datetime | None =
     Every archive is opened once and its lines are staged before anything is
     loaded, so a broken archive raises with RAW, stores and marts unchanged.
     """
-    return run_snapshot(wh, _staged(wh, expand_archives(wh.spark, archives), "lines", uuid.uuid4().hex), load_time)
+    return run_snapshot(wh, expand_archives(wh.spark, archives), load_time)
+
+
+def archives_to_raw(wh: Warehouse, archives: str) -> DataFrame:
+    """Load the zip archives under the folder ``archives`` as the new RAW snapshot and report each table.
+
+    Per RAW table: ``archives`` that feed it, ``loaded_members`` and
+    ``rejected_members``, ``rows`` it holds now, and different ``keys`` among
+    them.  A table without archives ends empty.  An archive that is cut short or
+    not UTF-8 raises, and the earlier snapshot stays.
+    """
+    load_snapshot(wh, expand_archives(wh.spark, archives))
+    # Only the paths of the files are read here.
+    files = list_archives(wh.spark, archives).select(landing.routed_table(F.col("archive_path")).alias("target_table"))
+    archived = files.groupBy("target_table").agg(F.count(F.lit(1)).alias("archives"))
+    members = wh.raw("load_report").groupBy("target_table").agg(
+        F.count_if(F.col("status") == "loaded").alias("loaded_members"),
+        F.count_if(F.col("status") == "rejected_bad_line").alias("rejected_members"),
+    )
+    stored = None
+    for table in EVENT_TABLES:
+        counts = wh.raw(table).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(KEYS[table]).alias("keys"))
+        counts = counts.select(F.lit(table).alias("target_table"), "rows", "keys")
+        stored = counts if stored is None else stored.unionByName(counts)
+    none = F.lit(0).cast("bigint")
+    return stored.join(archived, "target_table", "left").join(members, "target_table", "left").select(
+        "target_table", *[F.coalesce(c, none).alias(c) for c in ["archives", "loaded_members", "rejected_members"]], "rows", "keys"
+    )

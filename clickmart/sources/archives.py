@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -28,36 +29,54 @@ BATCH_LINES = 50_000
 HIDDEN_NAME = re.compile(r"\.|_(?!metadata|common_metadata)[^=]*$")
 
 
-def hidden_archive_folders(spark: SparkSession, root: str) -> list[str]:
-    """Folders under ``root`` that hold archives and that a listing of ``root`` by Spark leaves out.
-
-    Raises if an archive's own name is hidden, since no file source of Spark reads it.
-    """
+def hidden_archives(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """What a listing of ``root`` by Spark leaves out: folders that hold archives, and archives with a hidden name."""
     context = spark.sparkContext
     base = context._jvm.org.apache.hadoop.fs.Path(root)
     files = base.getFileSystem(context._jsc.hadoopConfiguration())
     base = files.makeQualified(base).toString().rstrip("/")
-    found, folders = files.listFiles(context._jvm.org.apache.hadoop.fs.Path(root), True), set()
+    found, folders, archives = files.listFiles(context._jvm.org.apache.hadoop.fs.Path(root), True), set(), []
     while found.hasNext():
-        parts = found.next().getPath().toString()[len(base) + 1 :].split("/")
+        path = found.next().getPath().toString()
+        parts = path[len(base) + 1 :].split("/")
         if not parts[-1].endswith(".zip"):
             continue
         if HIDDEN_NAME.match(parts[-1]):
-            raise ValueError(f"rename this archive, Spark does not read names that start with '_' or '.': {'/'.join(parts)}")
+            archives.append(path)
+            continue
         hidden = [depth for depth, name in enumerate(parts[:-1], start=1) if HIDDEN_NAME.match(name)]
         if hidden:
             folders.add("/".join([base, *parts[: hidden[-1]]]))
-    return sorted(folders)
+    return sorted(folders), archives
+
+
+def _read_under_other_names(spark: SparkSession, archives: list[str]) -> DataFrame:
+    """``path, content`` of files whose own names Spark passes over.
+
+    No file is copied or renamed: a view file system, known to this read only,
+    shows each under its path in hexadecimal.
+    """
+    view = f"archives-{uuid.uuid4().hex}"
+    reader, shown = spark.read.format("binaryFile"), []
+    for path in archives:
+        name = path.encode().hex()
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+        reader = reader.option(f"fs.viewfs.mounttable.{view}.link./{name}", target)
+        shown.append(f"viewfs://{view}/{name}")
+    path = F.decode(F.unhex(F.substring_index("path", "/", -1)), "UTF-8")
+    return reader.load(shown).select(path.alias("path"), "content")
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.zip`` file under ``root`` (recursively, hidden folders too): ``path, content``."""
+    """Every ``.zip`` file under ``root`` at any depth, whatever its name or folder: ``archive_path, content``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip")
-    archives = reader.load(root)
-    hidden = hidden_archive_folders(spark, root)
-    if hidden:
-        archives = archives.unionByName(reader.load(hidden))
-    return archives.select("path", "content")
+    archives = reader.load(root).select("path", "content")
+    folders, files = hidden_archives(spark, root)
+    if folders:
+        archives = archives.unionByName(reader.load(folders).select("path", "content"))
+    if files:
+        archives = archives.unionByName(_read_under_other_names(spark, files))
+    return archives.select(relative_path(F.col("path"), root).alias("archive_path"), "content")
 
 
 def _member_lines(archive: str, content: bytes) -> Iterator[tuple[str, str, int, str]]:
@@ -111,8 +130,7 @@ def expand_archives(spark: SparkSession, root: str, spread: bool = True) -> Data
     evenly, so the parsing that follows runs on all executors whatever the
     archive sizes.
     """
-    files = list_archives(spark, root).select(relative_path(F.col("path"), root).alias("archive_path"), "content")
-    lines = files.mapInPandas(_expand_batches, LINE_SCHEMA)
+    lines = list_archives(spark, root).mapInPandas(_expand_batches, LINE_SCHEMA)
     if not spread:
         return lines
     return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))

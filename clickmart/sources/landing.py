@@ -38,7 +38,11 @@ from clickmart.schemas import COLUMNS, EVENT_TABLES
 ARCHIVE_SUFFIX = ".zip"
 TABLE_SUFFIX = ".jsonl.zip"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
-NUMBER_PATTERN = r"-?[0-9][0-9.eE+-]*"
+#: Everything up to the next JSON number that is not part of a string, and that number.
+NEXT_NUMBER = (
+    r'(?s)\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])"
+)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -70,10 +74,22 @@ def _is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)^\s*\z")
 
 
-def _raw_number(line: Column, field: str) -> Column:
-    """The literal text of a JSON number written as the value of ``field``."""
-    pattern = '"' + field + r'"\s*:\s*(' + NUMBER_PATTERN + r")\s*[,}]"
-    return F.regexp_extract(line, pattern, 1)
+def _fields(line: Column) -> Column:
+    """The top-level fields of a line that is one JSON object, as text; null for any other line."""
+    # As the only element of an array, a line with anything beside one object shows.
+    return F.from_json(line, "array<map<string,string>>", STRICT_JSON)
+
+
+def prepared(lines: DataFrame) -> DataFrame:
+    """Lines of zip archives with ``target_table``, the RAW table they feed if any, and ``blank``.
+
+    Lines that have these columns already, such as staged ones, are returned as they are.
+    """
+    if "target_table" in lines.columns:
+        return lines
+    return lines.where(F.col("archive_path").endswith(ARCHIVE_SUFFIX)).withColumns(
+        {"target_table": routed_table(F.col("archive_path")), "blank": _is_blank(F.col("line"))}
+    )
 
 
 def typed_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -83,13 +99,10 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
     Expects ``archive_path, member_name, line_no, line`` and keeps them.
     """
     cols = COLUMNS[table]
+    boxed = F.concat(F.lit("["), "line", F.lit("]"))
+    # A number in quotes keeps its text; the JSON reader would write it anew.
     parsed = lines.where(~_is_blank(F.col("line"))).select(
-        "archive_path",
-        "member_name",
-        "line_no",
-        "line",
-        # As the only element of an array, a line with anything beside one object shows.
-        F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<map<string,string>>", STRICT_JSON).alias("_all"),
+        "archive_path", "member_name", "line_no", "line", _fields(F.regexp_replace(boxed, NEXT_NUMBER, '$1"$2"')).alias("_all")
     ).withColumn("_m", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
 
     values: dict[str, Column] = {}
@@ -116,10 +129,9 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
             type_bad.append(present & value.isNull())
             values[name] = F.coalesce(value, default_for(kind))
         else:
-            number = _raw_number(F.col("line"), name)
-            # A nested field of the same name may hold another number, or this one a string.
-            same = number.try_cast("double") == raw.try_cast("double")
-            text = F.when(present & same, number).otherwise(raw)
+            # An object or array is kept as written too, so without quotes around its numbers.
+            nested = F.substring(raw, 1, 1).isin("{", "[")
+            text = F.when(nested, F.get(_fields(boxed), F.lit(0))[name]).otherwise(raw)
             values[name] = F.coalesce(text, default_for(kind))
 
     def any_of(conds: list[Column]) -> Column:
@@ -146,20 +158,13 @@ def typed_lines(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _routed_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("archive_path").endswith(ARCHIVE_SUFFIX)).withColumn(
-        "target_table", routed_table(F.col("archive_path"))
-    )
-
-
 def load_report(lines: DataFrame, errors: DataFrame | None = None) -> DataFrame:
     """Per archive member: target table, non-blank lines, bad lines and status.
 
     ``errors`` may pass in the already computed :func:`parse_errors` of ``lines``.
     """
-    routed = _routed_lines(lines)
-    per_member_lines = routed.groupBy("archive_path", "member_name", "target_table").agg(
-        F.count_if(~_is_blank(F.col("line"))).alias("lines")
+    per_member_lines = prepared(lines).groupBy("archive_path", "member_name", "target_table").agg(
+        F.count_if(~F.col("blank")).alias("lines")
     )
     errors = errors if errors is not None else parse_errors(lines)
     bad = errors.groupBy("archive_path", "member_name").agg(F.count(F.lit(1)).alias("bad_lines"))
@@ -178,8 +183,7 @@ def load_report(lines: DataFrame, errors: DataFrame | None = None) -> DataFrame:
 
 def table_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed non-blank lines of the members routed to ``table``, with ``reason``."""
-    mine = _routed_lines(lines).where(F.col("target_table") == table).drop("target_table")
-    return typed_lines(mine, table)
+    return typed_lines(prepared(lines).where(F.col("target_table") == table), table)
 
 
 def errors_of(typed: DataFrame, table: str) -> DataFrame:

@@ -91,9 +91,12 @@ def test_repeated_rows_and_repartitioning_change_no_report(spark):
         assert rows_of(build(marts.MartInputs(doubled))) == rows_of(build(marts.MartInputs(stores))), name
 
 
-def test_half_even_rounding_matches_python_round(spark):
+def test_rounding_scales_first(spark):
     values = [a / b for b in range(1, 401) for a in range(0, b + 1)] + [2.675, -2.675, 1.0005, 1e17, -0.0004]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for digits in (2, 3):
         got = [r[0] for r in df.select(round_half_even("x", digits)).collect()]
-        assert got == [round(v, digits) for v in values]
+        assert got == [round(v * 10**digits) / 10**digits for v in values]
+    halves = spark.createDataFrame([(1 / 16, 3), (1 / 80, 3), (203 / 400, 3), (9 / 40, 2), (7 / 40, 2), (1 / 8, 2)], "x double, d int")
+    rounded = F.when(F.col("d") == 3, round_half_even("x", 3)).otherwise(round_half_even("x", 2))
+    assert [r[0] for r in halves.select(rounded).collect()] == [0.062, 0.012, 0.507, 0.22, 0.18, 0.12]

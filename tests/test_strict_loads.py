@@ -37,6 +37,24 @@ def test_lines_are_read_strictly(spark):
     assert typed[-1]["os"] == "Linux" and typed[-1]["device_is_mobile"] is True
 
 
+def test_text_values_are_kept_as_written(spark):
+    written = {
+        '{"extra":{"os":5},"os":5.0}': "5.0",
+        '{"x":{"os":5},"os":"5.0"}': "5.0",
+        '{"os":2e400}': "2e400",
+        '{"os_name":": 7,","os" : -0.50 }': "-0.50",
+        '{"os":"a \\" 5, b","n":[1,"2",-3]}': 'a " 5, b',
+        '{"os":{"a":[1,2.50]}}': '{"a":[1,2.5]}',
+        '{"x":[' + '"s",' * 20_000 + '1],"os":1}': "1",
+        '{"os":01}': None,
+        '{"os":5.}': None,
+        '{"os":5 6}': None,
+        '{"os":-}': None,
+    }
+    typed = landing.typed_lines(_lines(spark, written), "device_events").orderBy("line_no").collect()
+    assert [None if r["reason"] else r["os"] for r in typed] == list(written.values())
+
+
 def test_two_snapshots_of_one_day_both_stay(spark, scratch):
     wh = pipeline.Warehouse(spark, f"{scratch}/wh")
     pipeline.bootstrap(wh, _lines(spark, [f'{{"click_id":"{U1}"}}']), LOAD)
