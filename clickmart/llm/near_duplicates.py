@@ -5,7 +5,7 @@
    ``BITS`` bits of each minimum are packed into a signature of 64 bytes.
 2. Texts with equal sets are folded into one representative (smallest id).
 3. Candidates are texts that share a band key.  First every one is compared
-   with the smallest id of each of its bands, which joins large groups of copies
+   with the smallest id of each of its bands, first by packed bits, which joins large groups of copies
    by a number of comparisons proportional to their size.  Then only the pairs
    that share a band and still lie in different components remain; tasks
    estimate their similarity from the packed bits and go on with those that come
@@ -156,9 +156,24 @@ def _sets_of(texts: DataFrame, ids: DataFrame, path: str) -> DataFrame:
     return cut_lineage(sets.dropDuplicates(["doc_id"]), path)
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, work: str) -> DataFrame:
-    """The pairs (``a, b``) whose full shingle sets reach the threshold."""
-    pairs = cut_lineage(pairs.distinct(), f"{work}/pairs")
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sizes and packed signatures leave the threshold within reach."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        one, other = (
+            np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for name in ("bits_a", "bits_b")
+        )
+        sizes = np.stack([batch.column(name).to_numpy() for name in ("n_a", "n_b")])
+        near = (estimated_similarity(one, other) >= SIMILARITY - SLACK) & (sizes.min(axis=0) >= SIMILARITY * sizes.max(axis=0))
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
+def _confirmed(documents: DataFrame, signed: DataFrame, pairs: DataFrame, work: str) -> DataFrame:
+    """The pairs (``a, b``) whose full shingle sets reach the threshold; only promising ones are looked up in full."""
+    bits = signed.select("doc_id", "signature", "n_shingles").dropDuplicates(["doc_id"])
+    estimated = pairs.distinct().join(bits.toDF("a", "bits_a", "n_a"), "a").join(bits.toDF("b", "bits_b", "n_b"), "b")
+    pairs = cut_lineage(estimated.mapInArrow(_promising, "a long, b long"), f"{work}/pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
     sets = _sets_of(documents, ids, f"{work}/sets")
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -194,7 +209,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     banded = cut_lineage(banded.join(shared.select("band", "hub"), "band"), f"{work}/bands")
 
     to_hub = banded.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = _confirmed(texts, to_hub, f"{work}/hubs")
+    links = _confirmed(texts, usable, to_hub, f"{work}/hubs")
     found = linked_components(links, f"{work}/hub-components").withColumnRenamed("id", "doc_id")
     placed = banded.select("doc_id", "band").join(found, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")

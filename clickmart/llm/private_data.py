@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.shared import quoted
 from clickmart.sources.warehouse import cut_lineage, scratch_root
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -237,7 +238,7 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     rows and rows without an id are replaced like any other.
     """
     work = scratch_root(documents.sparkSession, "private-data")
-    whole = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    whole = documents.select(F.struct(*map(quoted, documents.columns)).alias("row"))
     text = F.col("row.text")
     found = F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))
     marked = whole.where(has_entity(text)).select(F.monotonically_increasing_id().alias("row_id"), "row", found.alias("found"))

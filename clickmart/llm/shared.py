@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITMAP_WORDS = 1 << 18
 
 
+def quoted(column: str) -> Column:
+    """The column with exactly this name, dots and backticks included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def _with_mark(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Adds ``_marked``: false where ``key`` is surely not in ``ids``.
 
