@@ -8,7 +8,8 @@ by its own text; ids only choose which of several copies stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import tokenizer_file
@@ -18,26 +19,45 @@ from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.private_data import replace_private_data
 from clickmart.llm.queries import SURROGATE_KEY
-from clickmart.llm.shared import rows_with_ids, rows_without_ids
+from clickmart.llm.shared import quoted, rows_with_ids, rows_without_ids
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import cut_lineage, scratch_root
 
 
+#: Helper columns; no column of ``documents`` may have these names.
+ROW, FILE, FILE_NO = "_clickmart_row_number", "_clickmart_file", "_clickmart_file_number"
+#: Rows a single file can hold before the numbers of two files meet.
+FILE_ROWS = 1 << 40
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
-    """``row_id`` and the columns of ``documents``, written so that every later read sees the same numbers."""
-    numbered = documents.select(F.monotonically_increasing_id().alias("row_id"), *documents.columns)
-    return cut_lineage(numbered, scratch_root(documents.sparkSession, "numbered"))
+    """``documents`` with a number for each row in ``ROW``, the same at every read.
+
+    Rows read from files are numbered by file and place, so nothing but the list
+    of files is written.  Any other table is written once with its numbers.
+    """
+    spark = documents.sparkSession
+    columns = [quoted(c) for c in documents.columns]
+    try:
+        placed = documents.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:
+        numbered = documents.select(F.monotonically_increasing_id().alias(ROW), *columns)
+        return cut_lineage(numbered, scratch_root(spark, "numbered"))
+    files = placed.select(FILE).distinct().withColumn(FILE_NO, F.row_number().over(Window.orderBy(FILE)))
+    files = cut_lineage(files, scratch_root(spark, "files"))  # one row for each file
+    number = F.col(FILE_NO) * F.lit(FILE_ROWS) + F.col(ROW)
+    return placed.join(F.broadcast(files), FILE).select(number.alias(ROW), *columns)
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
     """The texts of numbered rows, each under its own number instead of its id."""
-    return rows.select(F.col("row_id").alias("doc_id"), "text")
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The numbered rows whose ``row_id`` is not in ``dropped``, without that column."""
-    dropped = cut_lineage(dropped.select("row_id"), scratch_root(rows.sparkSession, "dropped"))
-    return rows_without_ids(rows, dropped, "row_id").drop("row_id")
+    """The numbered rows whose number is not in ``dropped``, without that column."""
+    dropped = cut_lineage(dropped.select(ROW), scratch_root(rows.sparkSession, "dropped"))
+    return rows_without_ids(rows, dropped, ROW).drop(ROW)
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool) -> DataFrame:
@@ -47,20 +67,25 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool)
     number of the row that stands for the group.
     """
     work = scratch_root(rows.sparkSession, "copies")
-    copies = cut_lineage(groups.where("not kept").select(F.col("doc_id").alias("row_id"), F.col(group).alias("group")), f"{work}/copies")
-    members = copies.unionByName(copies.select(F.col("group").alias("row_id"), "group").distinct())
-    order = F.struct(F.col("doc_id").isNotNull() == F.lit(largest), "doc_id", "row_id")
-    named = rows_with_ids(rows.select("row_id", "doc_id"), members, "row_id").join(members, "row_id")
+    copies = cut_lineage(groups.where("not kept").select(F.col("doc_id").alias(ROW), F.col(group).alias("group")), f"{work}/copies")
+    members = copies.unionByName(copies.select(F.col("group").alias(ROW), "group").distinct())
+    order = F.struct(F.col("doc_id").isNotNull() == F.lit(largest), "doc_id", ROW)
+    named = rows_with_ids(rows.select(ROW, "doc_id"), members, ROW).join(members, ROW)
     best = named.groupBy("group").agg((F.max if largest else F.min)(order).alias("best"))
-    return _without(rows, members.join(best.select(F.col("best.row_id").alias("row_id")), "row_id", "left_anti"))
+    return _without(rows, members.join(best.select(F.col(f"best.{ROW}").alias(ROW)), ROW, "left_anti"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; all others stay, also if there is no labelled one to learn languages from."""
+    """Drop documents without a letter, and give those without a language the one that their text is in.
+
+    If there is no document with a language to learn from, the others keep none.
+    """
     rows = _numbered(docs)
     model = train_language_model(docs.where(~held_out()))
-    unknown = predict_language(_by_row(rows), model).where(f"lang_pred = '{UNDETERMINED}'")
-    return _without(rows, unknown.withColumnRenamed("doc_id", "row_id"))
+    found = cut_lineage(predict_language(_by_row(rows), model), scratch_root(spark, "languages")).withColumnRenamed("doc_id", ROW)
+    unlabelled = rows.where(F.col("lang").isNull()).drop("lang").join(found.select(ROW, F.col("lang_pred").alias("lang")), ROW)
+    labelled = rows.where(F.col("lang").isNotNull()).unionByName(unlabelled)
+    return _without(labelled, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
