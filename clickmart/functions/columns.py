@@ -63,6 +63,13 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
 
 
+def utc_monday(ts: Column | str) -> Column:
+    """Monday of a timestamp's UTC week, as a date."""
+    # 1970-01-01 was a Thursday.
+    day = F.unix_date(utc_day(ts))
+    return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+
+
 def is_product(path: Column | str) -> Column:
     """Product pages: the path starts with '/product' (case-sensitive, '/products' included)."""
     p = F.col(path) if isinstance(path, str) else path

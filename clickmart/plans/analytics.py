@@ -70,7 +70,7 @@ def daily_funnel(m: MartInputs) -> DataFrame:
 def purchases_per_visitor(m: MartInputs) -> DataFrame:
     """Per buying visitor: purchases (weights), distinct product pages and sessions."""
     per_session_page = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
-    with_visitor = per_session_page.join(m.device.select("click_id", "user_custom_id"), "click_id")
+    with_visitor = m.with_session(per_session_page, m.device.select("click_id", "user_custom_id"))
     return with_visitor.groupBy("user_custom_id").agg(
         F.sum("weight").cast("bigint").alias("purchase_cnt"),
         F.count_distinct("page_url_path").alias("products"),
@@ -84,7 +84,7 @@ def top_products_per_day(m: MartInputs, k: int = 10) -> DataFrame:
         F.sum("weight").alias("weight")
     )
     daily = (
-        per_session.join(m.device.select("click_id"), "click_id", "left_semi")
+        m.with_session(per_session, m.device.select("click_id"), "left_semi")
         .groupBy("day", "page_url_path")
         .agg(F.sum("weight").cast("bigint").alias("purchase_cnt"))
     )
@@ -148,7 +148,7 @@ def unique_purchases(m: MartInputs) -> DataFrame:
     """One purchase per visitor and product page, with the earliest view behind it."""
     per_session = m.facts.groupBy("click_id", "page_url_path").agg(F.min("first_view").alias("first_view"))
     return (
-        per_session.join(m.device.select("click_id", "user_custom_id"), "click_id")
+        m.with_session(per_session, m.device.select("click_id", "user_custom_id"))
         .groupBy("user_custom_id", "page_url_path")
         .agg(F.min("first_view").alias("first_view"))
     )
@@ -220,8 +220,7 @@ def _platforms(m: MartInputs) -> DataFrame:
 def purchases_by_browser_family(m: MartInputs) -> DataFrame:
     """Purchases per hour and product page by browser family and platform."""
     return (
-        m.facts.withColumn("browser_family", browser_family("browser_name"))
-        .join(_platforms(m), "click_id")
+        m.with_session(m.facts.withColumn("browser_family", browser_family("browser_name")), _platforms(m))
         .groupBy("dt_hour", "page_url_path", "browser_family", "platform")
         .agg(F.sum("weight").cast("bigint").alias("purchase_cnt"))
         .select(
@@ -239,11 +238,13 @@ def top_pages_by_browser_family(m: MartInputs) -> DataFrame:
     """The ten product pages with most purchases, split by browser family and platform."""
     # At most ten rows by construction.
     pages = F.broadcast(top10_pages(m).select("page_url_path"))
-    return (
+    per_session = (
         m.facts.join(pages, "page_url_path", "left_semi")
         .groupBy("click_id", "page_url_path", browser_family("browser_name").alias("browser_family"))
         .agg(F.sum("weight").alias("weight"))
-        .join(_platforms(m), "click_id")
+    )
+    return (
+        m.with_session(per_session, _platforms(m))
         .groupBy("page_url_path", "browser_family", "platform")
         .agg(F.sum("weight").cast("bigint").alias("user_buy_cnt"))
     )

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import funnel_counts, product_label, round_half_even
-from clickmart.operators.attribution import page_views, purchase_facts
+from clickmart.operators.attribution import hot_sessions, page_views, purchase_facts, session_activity
+from clickmart.operators.skew import spread_join
 from clickmart.operators.topk import top_k
 from clickmart.schemas import FUNNEL_STEPS
 from clickmart.sources.tables import EventStores
@@ -40,9 +41,10 @@ class MartInputs:
         facts: DataFrame | None = None,
         device: DataFrame | None = None,
         geo: DataFrame | None = None,
+        sessions: DataFrame | None = None,
     ):
         self.stores = stores
-        self._views, self._facts, self._device, self._geo = views, facts, device, geo
+        self._views, self._facts, self._device, self._geo, self._sessions = views, facts, device, geo, sessions
 
     @property
     def views(self) -> DataFrame:
@@ -53,9 +55,21 @@ class MartInputs:
     @property
     def facts(self) -> DataFrame:
         if self._facts is None:
-            self._facts = purchase_facts(self.views)
+            self._facts = purchase_facts(self.views, self.sessions)
         return self._facts
 
+    @property
+    def sessions(self) -> DataFrame:
+        """Confirmed sessions with their numbers of confirmations and product views."""
+        if self._sessions is None:
+            self._sessions = session_activity(self.views)
+        return self._sessions
+
+    def with_session(self, purchases: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Purchase rows joined to ``lookup``, one row per session, with very large sessions spread over tasks."""
+        spread_by = [c for c in purchases.columns if c != "click_id"]
+        return spread_join(purchases, lookup, "click_id", hot_sessions(self.sessions), spread_by, how)
+
     @property
     def device(self) -> DataFrame:
         if self._device is None:
@@ -100,14 +114,14 @@ def products_per_hour(m: MartInputs) -> DataFrame:
 
 
 def _facts_with_device(m: MartInputs) -> DataFrame:
-    return m.facts.join(m.device, "click_id")
+    return m.with_session(m.facts, m.device)
 
 
 def page_purchases(m: MartInputs) -> DataFrame:
     """Purchases per product page, counting only sessions with a device row."""
     per_session = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
     return (
-        per_session.join(m.device.select("click_id"), "click_id", "left_semi")
+        m.with_session(per_session, m.device.select("click_id"), "left_semi")
         .groupBy("page_url_path")
         .agg(_weight_sum("user_buy_cnt"))
     )
@@ -122,7 +136,7 @@ def buys_by_source(m: MartInputs) -> DataFrame:
     """rep4: purchases by the product view's own source and campaign."""
     per_session = m.facts.groupBy("click_id", "utm_source", "utm_campaign").agg(F.sum("weight").alias("weight"))
     return (
-        per_session.join(m.device.select("click_id"), "click_id", "left_semi")
+        m.with_session(per_session, m.device.select("click_id"), "left_semi")
         .groupBy("utm_source", "utm_campaign")
         .agg(_weight_sum("user_buy_cnt"))
     )
@@ -176,8 +190,7 @@ def buyer_profile(m: MartInputs) -> DataFrame:
     """rep6_4: purchases by region, device type, operating system and page."""
     per_session = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
     return (
-        per_session.join(m.device, "click_id")
-        .join(m.geo, "click_id")
+        m.with_session(per_session, m.device.join(m.geo, "click_id"))
         .groupBy("geo_region_name", "device_type", "os_name", "os", "page_url_path")
         .agg(_weight_sum("user_buy_cnt"))
     )

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.plans import marts
+from clickmart.plans.wide import flat_events
 from clickmart.schemas import EVENT_TABLES, KEYS, MART_NAMES, MART_SCHEMAS, MART_SORT_KEYS, raw_schema, store_schema
 from clickmart.operators.latest import current_rows
 from clickmart.sources import landing
@@ -63,6 +64,11 @@ class Warehouse:
     def store(self, table: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/ods/{table}", store_schema(table))
 
+    @property
+    def erased(self) -> TableStore:
+        """Session and event ids that were erased from the stores (see :mod:`clickmart.plans.erasure`)."""
+        return TableStore(self.spark, f"{self.root}/erased", "key string, id string")
+
     @property
     def bootstrap_manifest(self) -> Manifest:
         """The segments with which the four stores were first created."""
@@ -111,7 +117,7 @@ class Warehouse:
 CONCURRENT_WRITES = 4
 
 
-def _run_all(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+def run_all(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
     """Run independent write tasks concurrently; the first failure cancels those still waiting and is re-raised."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
@@ -150,7 +156,7 @@ def load_staged(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
     version = None if found is None else found[0]
     folder = f"{wh.root}/raw"
     run = uuid.uuid4().hex
-    typed_paths = _run_all(
+    typed_paths = run_all(
         {t: (lambda t=t: _stage_path(wh, landing.table_lines(lines, t), f"typed_{t}", run)) for t in EVENT_TABLES}
     )
     typed = {t: wh.spark.read.parquet(typed_paths[t]) for t in EVENT_TABLES}
@@ -183,7 +189,7 @@ def load_staged(wh: Warehouse, lines: DataFrame) -> dict[str, list[str]]:
         conform(rows, raw_schema(table)).write.mode("errorifexists").parquet(path)
         return path
 
-    written = _run_all({t: (lambda t=t: write_raw(t)) for t in EVENT_TABLES})
+    written = run_all({t: (lambda t=t: write_raw(t)) for t in EVENT_TABLES})
     entries.update({t: [written[t]] for t in EVENT_TABLES})
 
     wh.raw_manifest.commit(entries, version)
@@ -203,6 +209,15 @@ def _load_label(wh: Warehouse, load_time: _dt.datetime) -> str:
     return f"{_load_prefix(load_time)}{version}"
 
 
+def _promotable(wh: Warehouse, table: str) -> DataFrame:
+    """The published RAW rows of ``table`` that may enter its store: none of erased sessions and events."""
+    from clickmart.plans.erasure import without_erased
+
+    # Late events of an erased session are known from its browser rows.
+    tables = dict.fromkeys(["browser_events", table]) if table == "location_events" else [table]
+    return without_erased(wh, {t: wh.raw(t) for t in tables})[table]
+
+
 def promote(wh: Warehouse, table: str, load_time: _dt.datetime) -> None:
     """Append the published RAW rows of ``table``, stamped with ``load_time``, to its store.
 
@@ -210,7 +225,7 @@ def promote(wh: Warehouse, table: str, load_time: _dt.datetime) -> None:
     time and the version of the RAW snapshot, so promoting one snapshot again
     replaces its own rows only, and another snapshot of the same day adds to it.
     """
-    wh.store(table).append(_stamp(wh.raw(table), load_time), _load_label(wh, load_time))
+    wh.store(table).append(_stamp(_promotable(wh, table), load_time), _load_label(wh, load_time))
 
 
 def bootstrap(wh: Warehouse, lines: DataFrame, load_time: _dt.datetime) -> DataFrame:
@@ -287,7 +302,7 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
     found = wh.cdm_manifest.latest()
     version = None if found is None else found[0]
     base = marts.MartInputs(stores)
-    paths = _run_all(
+    paths = run_all(
         {
             "views": lambda: _stage_path(wh, base.views, "views", run),
             "device": lambda: _stage_path(wh, base.device, "device", run),
@@ -295,12 +310,14 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
         }
     )
     views = wh.spark.read.parquet(paths["views"])
+    sessions = _staged(wh, marts.session_activity(views), "sessions", run)
     staged = marts.MartInputs(
         stores,
         views=views,
-        facts=_staged(wh, marts.purchase_facts(views), "facts", run),
+        facts=_staged(wh, marts.purchase_facts(views, sessions), "facts", run),
         device=wh.spark.read.parquet(paths["device"]),
         geo=wh.spark.read.parquet(paths["geo"]),
+        sessions=sessions,
     )
 
     def write(name: str) -> str:
@@ -309,11 +326,21 @@ def refresh_marts(wh: Warehouse, stores: EventStores) -> DataFrame:
         conform(result, MART_SCHEMAS[name]).orderBy(*MART_SORT_KEYS[name]).write.mode("errorifexists").parquet(path)
         return path
 
-    written = _run_all({name: (lambda n=name: write(n)) for name in MART_NAMES})
+    written = run_all({name: (lambda n=name: write(n)) for name in MART_NAMES})
     wh.cdm_manifest.commit({name: [written[name]] for name in MART_NAMES}, version)
     return mart_row_counts(wh)
 
 
+def refresh_flat_events(wh: Warehouse) -> DataFrame:
+    """Recompute the wide table of all page views and publish it once it is complete."""
+    manifest = Manifest(wh.spark, f"{wh.root}/wide")
+    found = manifest.latest()
+    path = new_segment(f"{wh.root}/wide/flat_events", "refresh")
+    flat_events(wh.stores()).write.mode("errorifexists").parquet(path)
+    manifest.commit({"flat_events": [path]}, None if found is None else found[0])
+    return wh.spark.read.parquet(path)
+
+
 def mart_row_counts(wh: Warehouse) -> DataFrame:
     frames = [
         wh.mart(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("mart_name"), "rows")

@@ -9,11 +9,14 @@ and :mod:`clickmart.streaming`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution
 from clickmart.operators.latest import current_rows
-from clickmart.plans import analytics, approximate, behaviour, journeys, marts, pipeline, quality
+from clickmart.plans import analytics, approximate, behaviour, journeys, marts, pipeline, quality, restatements, visitors
+from clickmart.plans.erasure import without_erased
 from clickmart.schemas import EVENT_TABLES, store_schema
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table, table_path
@@ -380,7 +383,7 @@ def stream_promote_landing(spark: SparkSession, folder: str) -> DataFrame:
     wh.attach_stores(folder)
     stores = {t: wh.store(t) for t in EVENT_TABLES}
     stream = landing_stream.lines_stream(spark, _table_files(folder, "landing_lines"))
-    incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{wh.root}/_checkpoint"))
+    incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{wh.root}/_checkpoint", admit=partial(without_erased, wh)))
     return landing_stream.promotion_summary(stores)
 
 
@@ -453,3 +456,48 @@ def top_pages_by_browser_family(spark: SparkSession, folder: str) -> DataFrame:
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Cart sessions per day and device type that never confirmed."""
     return analytics.cart_abandonment(_inputs(spark, folder))
+
+
+# Sessions and visitors over time ------------------------------------------------------------
+
+
+def session_step_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, sessions that went through product, cart, payment and confirmation in that order."""
+    return visitors.session_step_reach(_inputs(spark, folder))
+
+
+def weekly_visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of the first visit, visitors who came back in each later week."""
+    return visitors.weekly_visitor_retention(_inputs(spark, folder))
+
+
+def first_purchase_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """For every buyer, the source that first brought them and the way to their first purchase."""
+    return visitors.first_purchase_journey(_inputs(spark, folder))
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors who bought in more than one week, with what they bought again."""
+    return visitors.repeat_buyers(_inputs(spark, folder))
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product page, the ten others most often bought by the same visitors."""
+    return visitors.also_bought_products(_inputs(spark, folder))
+
+
+def purchase_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each load changed the daily purchase totals given before."""
+    return restatements.purchase_restatements(EventStores.from_folder(spark, folder))
+
+
+def page_entries_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, how often visits start, end or bounce there and how long visitors stay."""
+    return visitors.page_entries_exits(_inputs(spark, folder))
+
+
+def flat_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the wide table of all page views; return it."""
+    wh = _new_warehouse(spark, "flat-events")
+    wh.attach_stores(folder)
+    return pipeline.refresh_flat_events(wh)

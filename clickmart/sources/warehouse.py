@@ -98,6 +98,13 @@ class Manifest:
         rows = self.spark.read.schema("entry string, segments array<string>").json(f"{self.path}/v={version}").collect()
         return version, {r["entry"]: list(r["segments"] or []) for r in rows}
 
+    def every_segment(self) -> set[str]:
+        """All segments named by any committed version."""
+        if self.latest() is None:
+            return set()
+        rows = self.spark.read.schema("entry string, segments array<string>").json(f"{self.path}/v=*")
+        return {r["s"] for r in rows.select(F.explode("segments").alias("s")).distinct().collect()}
+
     def commit(self, entries: dict[str, list[str]], expected_version: int | None) -> int:
         """Publish ``entries`` as the next version; fails if another writer got there first.
 
@@ -181,6 +188,10 @@ class TableStore:
     def read(self) -> DataFrame:
         return read_segments(self.spark, self.segments(), self.schema)
 
+    def read_labels(self, entries: dict[str, list[str]], labels: list[str]) -> DataFrame:
+        """Rows of some of the segments of a state."""
+        return read_segments(self.spark, [s for label in labels for s in entries[label]], self.schema)
+
     def write_segment(self, df: DataFrame, label: str) -> str:
         """Write ``df`` as a new segment, conformed to the table's declared schema."""
         path = new_segment(self.folder, label)

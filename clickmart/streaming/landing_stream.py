@@ -12,6 +12,7 @@ restart replaces its own output; the checkpoint keeps which files were read.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.operators.latest import current_rows
 from clickmart.schemas import EVENT_TABLES, KEYS, raw_schema
 from clickmart.sources import landing
-from clickmart.sources.warehouse import TableStore
+from clickmart.sources.warehouse import TableStore, read_segments
 from clickmart.streaming.incremental import batch_label, start
 
 LINE_SCHEMA = "archive_path string, member_name string, line_no bigint, line string"
@@ -104,34 +105,74 @@ def ingest_landing(stream: DataFrame, raw: StreamedRaw, checkpoint: str, availab
     return start(stream, handle, checkpoint, available_now)
 
 
+#: Segments of one size that are folded into one of the next size.
+FOLD_SEGMENTS = 16
+
+
+def fold_batches(store: TableStore, many: int = FOLD_SEGMENTS) -> None:
+    """Fold the oldest batch segments of each size into a larger one once there are many; every row stays.
+
+    A row is rewritten once for each size, so the number of segments and the
+    writing per row both grow with the logarithm of the number of batches.
+    Folded segments have a ``+`` in their label for each size.  The newest batch
+    keeps its own label, since a restart may deliver it again.
+    """
+    size = 0
+    while True:
+        version, entries = store.state()
+        batches = sorted(label for label in entries if label.startswith("batch=") and label.count("+") == size)
+        ready = batches[:many]
+        if len(batches) <= many:
+            return
+        rows = read_segments(store.spark, [s for label in ready for s in entries[label]], store.schema)
+        folded = f"{ready[-1]}+"
+        path = store.write_segment(rows, "folded")
+        store.publish({label: segments for label, segments in entries.items() if label not in ready} | {folded: [path]}, version)
+        size += 1
+
+
 def promote_landing(
-    stream: DataFrame, stores: dict[str, TableStore], checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    stores: dict[str, TableStore],
+    checkpoint: str,
+    available_now: bool = True,
+    admit: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = dict,
 ) -> StreamingQuery:
     """Append every accepted row of arriving lines to the four stores.
 
+    ``admit`` may drop rows from a batch's tables first, as
+    :func:`clickmart.plans.erasure.without_erased` does.
+
     Each batch's rows get an ``insert_time`` one second after the latest one
     already stored, so they replace older versions of their keys.  The batch's
     segment label makes a replayed batch replace its own rows.
+
+    A store is searched for its latest time only when the stream starts or
+    another writer has changed it since the last batch; otherwise the stream
+    remembers it.  Small segments are folded into larger ones.
     """
+    last_written: dict[str, tuple[int | None, _dt.datetime]] = {}
+
+    def latest_time(table: str, label: str) -> _dt.datetime | None:
+        version, entries = stores[table].state()
+        if table in last_written and last_written[table][0] == version:
+            return last_written[table][1]
+        earlier = [s for lab in entries if lab != label for s in entries[lab]]
+        return read_segments(stores[table].spark, earlier, stores[table].schema).agg(F.max("insert_time")).first()[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         typed = _typed_batch(batch)
         try:
             rejected = _errors(typed).select("archive_path", "member_name").distinct()
+            admitted = admit({t: landing.accepted_of(typed[t], t, rejected) for t in EVENT_TABLES})
             for t in EVENT_TABLES:
-                store = stores[t]
-                _, entries = store.state()
-                earlier = [s for lab in entries if lab != label for s in entries[lab]]
-                latest = None
-                if earlier:
-                    stored = store.spark.read.schema(store.schema).parquet(*earlier)
-                    latest = stored.agg(F.max("insert_time")).first()[0]
+                latest = latest_time(t, label)
                 stamp = (latest + _dt.timedelta(seconds=1)) if latest else _dt.datetime.now(_dt.timezone.utc)
-                rows = landing.accepted_of(typed[t], t, rejected).withColumn(
-                    "insert_time", F.lit(stamp).cast("timestamp")
-                )
-                store.append(rows, label)
+                rows = admitted[t].withColumn("insert_time", F.lit(stamp).cast("timestamp"))
+                stores[t].append(rows, label)
+                fold_batches(stores[t])
+                last_written[t] = (stores[t].state()[0], stamp)
         finally:
             _release(typed)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart import queries as q
-from clickmart.plans import analytics_sql, journeys_sql, marts_sql, quality_sql
+from clickmart.plans import analytics_sql, journeys_sql, marts_sql, quality_sql, visitors_sql
 from clickmart.sources import landing_sql
 from helpers import duckdb_rows, rows_of
 from conftest import table_folder
@@ -69,6 +69,14 @@ CASES = [
     (q.cart_abandonment, analytics_sql.CART_ABANDONMENT_SQL),
     (q.purchases_by_browser_family, analytics_sql.PURCHASES_BY_BROWSER_FAMILY_SQL),
     (q.top_pages_by_browser_family, analytics_sql.TOP_PAGES_BY_BROWSER_FAMILY_SQL),
+    (q.session_step_reach, visitors_sql.SESSION_STEP_REACH_SQL),
+    (q.weekly_visitor_retention, visitors_sql.WEEKLY_VISITOR_RETENTION_SQL),
+    (q.first_purchase_journey, visitors_sql.FIRST_PURCHASE_JOURNEY_SQL),
+    (q.repeat_buyers, visitors_sql.REPEAT_BUYERS_SQL),
+    (q.also_bought_products, visitors_sql.ALSO_BOUGHT_PRODUCTS_SQL),
+    (q.purchase_restatements, visitors_sql.PURCHASE_RESTATEMENTS_SQL),
+    (q.page_entries_exits, visitors_sql.PAGE_ENTRIES_EXITS_SQL),
+    (q.flat_event_table, visitors_sql.FLAT_EVENT_TABLE_SQL),
 ]
 
 

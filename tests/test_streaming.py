@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.latest import current_rows
 from clickmart.plans import marts
-from clickmart.schemas import store_schema
+from clickmart.schemas import EVENT_TABLES, store_schema
 from clickmart.sources import landing
 from clickmart.sources.tables import EventStores, read_table
 from clickmart.sources.warehouse import TableStore
@@ -151,3 +151,31 @@ def test_promote_stream_survives_restart(spark, small_folder, scratch):
         assert got[t] == (accepted.count(), keys)
         stamps = [r[0] for r in stores[t].read().agg(F.max("insert_time")).collect()]
         assert stamps[0] is not None
+
+
+def test_folded_segments_keep_every_row(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", "n long")
+    store.create({"initial": []})
+    for batch in range(9):
+        store.append(spark.range(batch, batch + 2).withColumnRenamed("id", "n"), incremental.batch_label(batch))
+        landing_stream.fold_batches(store, many=2)
+    assert len(store.labels()) <= 6 and incremental.batch_label(8) in store.labels()
+    assert sorted(r["n"] for r in store.read().collect()) == sorted(n for batch in range(9) for n in (batch, batch + 1))
+
+
+def test_promotion_scans_a_store_only_once(spark, scratch, monkeypatch):
+    from clickmart.plans import pipeline
+
+    click = "3a0b63a0-5b13-404c-9c57-ddd2675de47e"
+    for i in range(3):  # made-up lines, one file for each micro-batch
+        row = [("landing/device_events.jsonl.zip", f"m{i}", 1, f'{{"click_id":"{click}","os":"v{i}"}}')]
+        spark.createDataFrame(row, landing_stream.LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    wh, scans = pipeline.Warehouse(spark, f"{scratch}/wh"), []
+    stores = {t: wh.store(t) for t in EVENT_TABLES}
+    read = landing_stream.read_segments
+    monkeypatch.setattr(landing_stream, "read_segments", lambda *args: scans.append(args[1]) or read(*args))
+    stream = landing_stream.lines_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
+    incremental.run_to_end(landing_stream.promote_landing(stream, stores, f"{scratch}/_cp"))
+    assert len(scans) == len(EVENT_TABLES)
+    rows = stores["device_events"].read().orderBy("insert_time").collect()
+    assert [r["os"] for r in rows] == ["v0", "v1", "v2"] and len({r["insert_time"] for r in rows}) == 3

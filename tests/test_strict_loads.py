@@ -72,7 +72,7 @@ def test_first_failure_cancels_waiting_writes():
 
     tasks = {"bad": fail} | {str(i): (lambda i=i: (__import__("time").sleep(0.2), ran.append(i))) for i in range(20)}
     with pytest.raises(ValueError):
-        pipeline._run_all(tasks)
+        pipeline.run_all(tasks)
     assert len(ran) < 10
 
 
