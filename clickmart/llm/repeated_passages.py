@@ -1,6 +1,6 @@
-"""Removal of long passages that repeat across documents, over a compacted De Bruijn graph of word k-mers.
+"""Removal of long passages that repeat across documents, found by the smallest word k-mer of each window.
 
-Every word k-mer is an edge of the graph.  Of all k-mers inside a window of
+Of all k-mers inside a window of
 ``WINDOW`` words, the one with the smallest hash is the window's anchor, so
 equal windows have equal anchors.  Consecutive windows with one anchor form a
 *path*, named by the hash of all its words.
@@ -8,7 +8,7 @@ equal windows have equal anchors.  Consecutive windows with one anchor form a
 * An anchor seen in one document only has nothing to remove.
 * A path seen before, in a document with a smaller id, is removed whole.  Inside
   long repeated spans this settles about twenty windows with one row.
-* An anchor with several different paths is a branching point, where a repeated
+* An anchor with several different paths is where a repeated
   span starts or ends.  Only there, and once for each different path, are single
   windows compared, at the place in the source document where the path first
   occurs.
