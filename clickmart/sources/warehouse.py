@@ -15,8 +15,10 @@ segments that make up a table; publishing is writing the next manifest version,
 a small JSON dataset that is written aside and renamed into place.
 Readers take the highest committed version.  So a job that fails half-way
 leaves the previous version readable, two writers racing for one version make
-one of them fail, and a reader never sees a half-written table.  Old segments
-stay on disk; removing them is left to a retention policy outside this library.
+one of them fail, and a reader never sees a half-written table.  This rests on
+an atomic rename; on an object store that copies instead, only one job may write
+at a time.  Old segments stay on disk; removing them is left to a retention
+policy outside this library.
 
 Segments may also name Parquet data outside the warehouse (such as an existing
 table folder), which lets a store start from data already on disk without
