@@ -66,7 +66,11 @@ class MartInputs:
         return self._sessions
 
     def with_session(self, purchases: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Purchase rows joined to ``lookup``, one row per session, with very large sessions spread over tasks."""
+        """Purchase rows joined to ``lookup``, one row per session, with very large sessions spread over tasks.
+
+        For rows by hour.  Once the hours are summed up, a session has no more
+        rows than there are pages or campaigns, and a plain join does.
+        """
         spread_by = [c for c in purchases.columns if c != "click_id"]
         return spread_join(purchases, lookup, "click_id", hot_sessions(self.sessions), spread_by, how)
 
@@ -113,15 +117,11 @@ def products_per_hour(m: MartInputs) -> DataFrame:
     )
 
 
-def _facts_with_device(m: MartInputs) -> DataFrame:
-    return m.with_session(m.facts, m.device)
-
-
 def page_purchases(m: MartInputs) -> DataFrame:
     """Purchases per product page, counting only sessions with a device row."""
     per_session = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
     return (
-        m.with_session(per_session, m.device.select("click_id"), "left_semi")
+        per_session.join(m.device.select("click_id"), "click_id", "left_semi")
         .groupBy("page_url_path")
         .agg(_weight_sum("user_buy_cnt"))
     )
@@ -136,7 +136,7 @@ def buys_by_source(m: MartInputs) -> DataFrame:
     """rep4: purchases by the product view's own source and campaign."""
     per_session = m.facts.groupBy("click_id", "utm_source", "utm_campaign").agg(F.sum("weight").alias("weight"))
     return (
-        m.with_session(per_session, m.device.select("click_id"), "left_semi")
+        per_session.join(m.device.select("click_id"), "click_id", "left_semi")
         .groupBy("utm_source", "utm_campaign")
         .agg(_weight_sum("user_buy_cnt"))
     )
@@ -164,7 +164,7 @@ def users_segment(m: MartInputs) -> DataFrame:
 def products_per_hour_browser_device(m: MartInputs) -> DataFrame:
     """rep2 split by the view's browser and the session's device type."""
     return (
-        _facts_with_device(m)
+        m.with_session(m.facts, m.device)
         .groupBy("dt_hour", "page_url_path", "browser_name", "device_type")
         .agg(_weight_sum("purchase_cnt"))
         .select(
@@ -178,9 +178,13 @@ def top10_pages_browser_device(m: MartInputs, top: DataFrame | None = None) -> D
     top = top if top is not None else top10_pages(m)
     # At most ten rows by construction.
     pages = F.broadcast(top.select("page_url_path"))
+    per_session = (
+        m.facts.join(pages, "page_url_path", "left_semi")
+        .groupBy("click_id", "page_url_path", "browser_name")
+        .agg(F.sum("weight").alias("weight"))
+    )
     return (
-        _facts_with_device(m)
-        .join(pages, "page_url_path", "left_semi")
+        per_session.join(m.device, "click_id")
         .groupBy("page_url_path", "browser_name", "device_type")
         .agg(_weight_sum("user_buy_cnt"))
     )
@@ -190,7 +194,8 @@ def buyer_profile(m: MartInputs) -> DataFrame:
     """rep6_4: purchases by region, device type, operating system and page."""
     per_session = m.facts.groupBy("click_id", "page_url_path").agg(F.sum("weight").alias("weight"))
     return (
-        m.with_session(per_session, m.device.join(m.geo, "click_id"))
+        per_session.join(m.device, "click_id")
+        .join(m.geo, "click_id")
         .groupBy("geo_region_name", "device_type", "os_name", "os", "page_url_path")
         .agg(_weight_sum("user_buy_cnt"))
     )

@@ -127,7 +127,7 @@ def repeat_buyers(m: MartInputs) -> DataFrame:
     confirmed = timed_views(m).where(F.col("page_url_path") == CONFIRMATION_PATH).groupBy("click_id").agg(F.min("event_timestamp").alias("at"))
     sessions = confirmed.select("click_id", utc_monday("at").alias("week")).join(visitors(m), "click_id")
     pages = m.facts.select("click_id", "page_url_path").distinct()
-    bought = m.with_session(pages, sessions)
+    bought = pages.join(sessions, "click_id")
     products = bought.groupBy("user_custom_id", "page_url_path").agg(
         F.count_distinct("week").alias("product_weeks"), F.count_distinct("click_id").alias("product_sessions")
     )
