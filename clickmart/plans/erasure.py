@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.operators.membership import rows_with_ids, rows_without_any
 from clickmart.plans.pipeline import Warehouse, run_all
 from clickmart.schemas import EVENT_TABLES, ZERO_UUID
 
@@ -29,7 +30,7 @@ def _known(key: str) -> Column:
 
 
 def _events_of(browser: DataFrame, sessions: DataFrame) -> DataFrame:
-    return browser.join(sessions, "click_id", "left_semi").where(_known("event_id")).select("event_id").distinct()
+    return rows_with_ids(browser.select("event_id", "click_id"), sessions, "click_id").where(_known("event_id")).select("event_id").distinct()
 
 
 def _remember(wh: Warehouse, ids: DataFrame, key: str) -> None:
@@ -37,16 +38,20 @@ def _remember(wh: Warehouse, ids: DataFrame, key: str) -> None:
 
 
 def _remembered(wh: Warehouse, key: str) -> DataFrame:
-    return wh.erased.read().where(F.col("key") == key).select(F.col("id").alias(key)).distinct()
+    return wh.erased.read().where(F.col("key") == key).select(F.col("id").alias(key))
 
 
-def _kept(rows: DataFrame, table: str, sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """``rows`` of a store without those of erased sessions and events."""
-    if table != "location_events":
-        rows = rows.join(sessions, "click_id", "left_anti")
+def _kept(rows: DataFrame, table: str, sessions: DataFrame, events: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
+    """``rows`` of a store without those of erased sessions, events and visitors.
+
+    Nearly all rows stay, so only those that may have to go are shuffled.
+    """
+    erased = {} if table == "location_events" else {"click_id": sessions}
     if table in ("browser_events", "location_events"):
-        rows = rows.join(events, "event_id", "left_anti")
-    return rows
+        erased["event_id"] = events
+    if table == "device_events" and visitors is not None:
+        erased["user_custom_id"] = visitors
+    return rows_without_any(rows, erased)
 
 
 def without_erased(wh: Warehouse, arriving: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -71,7 +76,7 @@ def erase_visitors(wh: Warehouse, visitors: DataFrame) -> DataFrame:
     """
     visitors = visitors.select("user_custom_id").distinct()
     device, browser = wh.store("device_events").read(), wh.store("browser_events").read()
-    sessions = device.join(visitors, "user_custom_id", "left_semi").where(_known("click_id")).select("click_id").distinct()
+    sessions = rows_with_ids(device.select("user_custom_id", "click_id"), visitors, "user_custom_id").where(_known("click_id")).select("click_id").distinct()
     _remember(wh, sessions, "click_id")
     _remember(wh, _events_of(browser, _remembered(wh, "click_id")), "event_id")
     sessions, events = _remembered(wh, "click_id"), _remembered(wh, "event_id")
@@ -83,9 +88,7 @@ def erase_visitors(wh: Warehouse, visitors: DataFrame) -> DataFrame:
 
         def rewrite(label: str, store=store, entries=entries, table=table) -> str:
             rows = store.read_labels(entries, [label])
-            if table == "device_events":
-                rows = rows.join(visitors, "user_custom_id", "left_anti")
-            return store.write_segment(_kept(rows, table, sessions, events), "kept")
+            return store.write_segment(_kept(rows, table, sessions, events, visitors), "kept")
 
         before = store.read().agg(F.count(F.lit(1)).alias("before"))
         written = run_all({label: (lambda label=label: rewrite(label)) for label in entries})

@@ -19,7 +19,8 @@ from clickmart.llm.near_duplicates import near_duplicate_groups
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.private_data import replace_private_data
 from clickmart.llm.queries import SURROGATE_KEY
-from clickmart.llm.shared import quoted, rows_with_ids, rows_without_ids
+from clickmart.llm.shared import quoted
+from clickmart.operators.membership import rows_with_ids, rows_without_ids
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import cut_lineage, scratch_root
 

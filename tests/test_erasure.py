@@ -59,3 +59,32 @@ def test_erased_visitors_stay_away(spark, scratch):
     assert _ids(wh, "browser_events", "event_id") == sorted([ZERO_UUID, uid(8000, 3), uid(8000, 5)])
     assert _ids(wh, "location_events", "event_id") == sorted([ZERO_UUID, uid(8000, 3), uid(8000, 5)])
     assert _ids(wh, "device_events", "click_id") == sorted([ZERO_UUID, uid(9000, 2), uid(9000, 4)])
+
+
+def _shuffled(plan) -> int:
+    """Rows that a finished query sent through shuffles."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled(plan.executedPlan())
+    if "QueryStage" in name:
+        return _shuffled(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    rows = spark.range(20000).selectExpr("'e' || id as event_id", "if(id % 100 = 1, null, 'c' || id % 5000) as click_id")
+    rows = rows.unionByName(rows.limit(10))
+    sessions = spark.createDataFrame([("c7",), ("c7",), (None,)], "click_id string")
+    events = spark.createDataFrame([("e3",), ("e19999",)], "event_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = erasure._kept(rows.where("true"), "browser_events", sessions, events)
+        found = kept.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    expected = [r for r in rows.collect() if r["click_id"] != "c7" and r["event_id"] not in ("e3", "e19999")]
+    assert sorted(r["event_id"] for r in found) == sorted(r["event_id"] for r in expected)
+    assert _shuffled(kept._jdf.queryExecution().executedPlan()) < 1000
