@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from clickmart.llm import bpe, packing, toxicity
 from clickmart.llm.components import linked_components
 from clickmart.llm.embedding_duplicates import embedding_duplicate_groups
 from clickmart.llm.exact_duplicates import exact_duplicate_groups
-from clickmart.llm.language_id import held_out, predict_language, train_language_model
+from clickmart.llm.language_id import FEATURE_BITS, held_out, learn_weights, predict_language, train_language_model
 from clickmart.llm.licence_texts import LICENCE_TEXTS
 from clickmart.llm.licences import scan_licences
 from clickmart.llm.near_duplicates import near_duplicate_groups
@@ -172,6 +174,25 @@ def test_languages_of_unseen_texts(spark):
     assert {(r[0], r[1]) for r in predict_language(odd, model).collect()} == {(1, "und"), (2, "und"), (3, "und"), (None, "en")}
 
 
+def test_learning_languages_holds_a_part_of_the_ngrams():
+    words = {"en": "the and of to with from that this".split(), "de": "der und die von mit nicht das auch".split()}
+    rng = random.Random(2)
+
+    def batches():
+        for _ in range(30):
+            rows = [(" ".join(rng.choices(words[lang], k=4000)), lang) for lang in ("en", "de") * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["text", "lang"])
+
+    tracemalloc.start()
+    try:
+        (learnt,) = learn_weights(batches(), ["de", "en"], np.ones(2**FEATURE_BITS))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(learnt["weights"][0].as_py()) == 2**FEATURE_BITS * 2 * 4
+    assert peak < 25e6  # all n-grams of the 300 texts take 60 MB
+
+
 def test_misspelled_and_quoted_terms():
     automaton = toxicity.TermAutomaton(["idiot", "scum", "worthless"])
     model = toxicity.ToxicityModel(automaton, np.full(3, 5.0), frozenset({"scam", "cum"}))
